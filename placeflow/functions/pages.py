@@ -1,6 +1,7 @@
 """Per-page record readers for the HTML layouts.
 
-Each reader takes one page body and returns the page's raw records as tuples.
+Each reader takes one page body and returns the page's raw records as tuples,
+or ``None`` when the page is unreadable (truncated or not HTML at all).
 They run inside ``mapInPandas`` tasks, one capture at a time, so their work is
 bounded by the size of a single page; everything that spans pages (latest
 capture, heading carry-forward, dedup, joins) happens in Spark.
@@ -31,7 +32,7 @@ def table_rows(body: str, table_class: str | None = None, first_table: bool = Fa
     """
     doc, complete = parse_html(body)
     if doc is None or not complete:
-        return []
+        return None
     return _table_rows(doc, table_class, first_table, within_class, row_class)
 
 
@@ -64,7 +65,7 @@ def hotel_cards(body: str) -> list[tuple]:
     """Cards ``(name, address, phone, data_link, data_location)``."""
     doc, complete = parse_html(body)
     if doc is None or not complete:
-        return []
+        return None
     out = []
     for card in doc.find_all(cls="hotel-list-item"):
         mapdata = card.find(cls="hotelemapdata")
@@ -107,7 +108,7 @@ def store_tree(body: str) -> list[tuple]:
     """Store links ``(state, zone, name, city, fragments, lat, lng, inner)`` of a nested menu."""
     doc, complete = parse_html(body)
     if doc is None or not complete:
-        return []
+        return None
     out = []
     for store_list in doc.find_all("ul", cls="storeList"):
         for item in store_list.kids("li"):
@@ -130,7 +131,7 @@ def select_options(body: str, select_id: str) -> list[tuple]:
     """Options ``(value, label)`` of the drop-down with id ``select_id``, in order."""
     doc, complete = parse_html(body)
     if doc is None or not complete:
-        return []
+        return None
     sel = doc.find("select", id=select_id)
     if sel is None:
         return []
@@ -141,7 +142,7 @@ def section_nodes(body: str) -> list[tuple]:
     """Headings and store blocks ``(kind, heading, name, address, tel)`` in document order."""
     doc, complete = parse_html(body)
     if doc is None or not complete:
-        return []
+        return None
     out = []
     for el in doc.iter():
         if "division_header" in el.classes():
@@ -163,7 +164,7 @@ def gas_page(body: str) -> list[tuple]:
     """Station rows ``(page_phone, page_email, cells, links)`` of the first bordered table."""
     doc, complete = parse_html(body)
     if doc is None or not complete:
-        return []
+        return None
     phone = None
     icon = doc.find("i", cls="fa-phone")
     if icon is not None and icon.parent is not None:

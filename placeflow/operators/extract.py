@@ -22,6 +22,7 @@ from placeflow.functions import columns as C
 from placeflow.functions import pages
 from placeflow.operators.lookup import small
 from placeflow.operators.requests import list_values
+from placeflow.session import ship_package
 
 S = T.StringType()
 ARR = T.ArrayType(S)
@@ -35,31 +36,53 @@ def of_layout(captures: DataFrame, sources: DataFrame, layout: str | list[str],
     return picked.join(small(srcs), "source")
 
 
-def _per_page(schema: T.StructType, reader: Callable[[str], list[tuple]]):
-    """A ``mapInPandas`` function: (response_id, body) batches to record rows.
+UNREADABLE_POS = -1
 
-    Each output row is ``(response_id, pos, *record)`` where ``pos`` is the
-    record's 0-based position in its page.
+
+def _per_page(schema: T.StructType, reader: Callable[[str], list[tuple] | None]):
+    """A ``mapInPandas`` function: (response_id, source, body) batches to record rows.
+
+    Each output row is ``(response_id, source, pos, *record)`` where ``pos`` is
+    the record's 0-based position in its page.  An unreadable page yields one
+    marker row with ``pos = -1`` so it can be reported instead of vanishing.
     """
     names = [f.name for f in schema.fields]
+    blank = (None,) * (len(names) - 3)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for rid, body in zip(batch["response_id"], batch["body"]):
-                for pos, rec in enumerate(reader(body)):
-                    rows.append((int(rid), pos, *rec))
+            for rid, src, body in zip(batch["response_id"], batch["source"], batch["body"]):
+                records = reader(body)
+                if records is None:
+                    rows.append((int(rid), src, UNREADABLE_POS, *blank))
+                    continue
+                for pos, rec in enumerate(records):
+                    rows.append((int(rid), src, pos, *rec))
             yield pd.DataFrame(rows, columns=names)
 
     return run
 
 
-def read_pages(captures: DataFrame, schema_fields: list[T.StructField], reader: Callable[[str], list[tuple]]) -> DataFrame:
-    """Run a page reader over captures; returns (response_id, pos, fields...)."""
+def read_pages_marked(captures: DataFrame, schema_fields: list[T.StructField],
+                      reader: Callable[[str], list[tuple] | None]) -> DataFrame:
+    """Run a page reader over captures: (response_id, source, pos, fields...), markers included."""
     schema = T.StructType(
-        [T.StructField("response_id", T.LongType()), T.StructField("pos", T.LongType())] + schema_fields
+        [
+            T.StructField("response_id", T.LongType()),
+            T.StructField("source", S),
+            T.StructField("pos", T.LongType()),
+        ]
+        + schema_fields
     )
-    return captures.select("response_id", "body").mapInPandas(_per_page(schema, reader), schema)
+    ship_package(captures.sparkSession)
+    return captures.select("response_id", "source", "body").mapInPandas(_per_page(schema, reader), schema)
+
+
+def read_pages(captures: DataFrame, schema_fields: list[T.StructField],
+               reader: Callable[[str], list[tuple] | None]) -> DataFrame:
+    """Records of readable pages only: (response_id, source, pos, fields...)."""
+    return read_pages_marked(captures, schema_fields, reader).where(F.col("pos") >= 0)
 
 
 # -- HTML tables -------------------------------------------------------------
@@ -76,10 +99,13 @@ def table_rows(captures: DataFrame, table_class: str | None = None, first_table:
     return read_pages(captures, TABLE_FIELDS, reader).withColumnRenamed("pos", "ord")
 
 
+TABLE_COLUMNS = ["response_id", "ord", "row_class", "cells", "links"]
+
+
 def extract_table_rows(captures: DataFrame, sources: DataFrame,
                        layouts: tuple[str, ...] = ("gas_table", "fuel_tables", "branch_table")) -> DataFrame:
     """Table rows of every capture of the station and branch layouts."""
-    return table_rows(of_layout(captures, sources, list(layouts)))
+    return table_rows(of_layout(captures, sources, list(layouts))).select(*TABLE_COLUMNS)
 
 
 # -- hotel cards -----------------------------------------------------------------
@@ -88,7 +114,8 @@ CARD_FIELDS = [T.StructField(n, S) for n in ("name", "address", "phone", "data_l
 
 def extract_cards(captures: DataFrame, sources: DataFrame, layout: str = "hotel_cards") -> DataFrame:
     """One row per hotel card block with its texts and map attributes."""
-    return read_pages(of_layout(captures, sources, layout), CARD_FIELDS, pages.hotel_cards).withColumnRenamed("pos", "ord")
+    rows = read_pages(of_layout(captures, sources, layout), CARD_FIELDS, pages.hotel_cards)
+    return rows.select("response_id", F.col("pos").alias("ord"), *[f.name for f in CARD_FIELDS])
 
 
 # -- nested menus ------------------------------------------------------------------
@@ -105,7 +132,8 @@ TREE_FIELDS = [
 
 def extract_nested_lists(captures: DataFrame, sources: DataFrame, layout: str = "jeweller_tree") -> DataFrame:
     """One row per store link of a state/zone/store menu, with its ancestors' labels."""
-    return read_pages(of_layout(captures, sources, layout), TREE_FIELDS, pages.store_tree).withColumnRenamed("pos", "ord")
+    rows = read_pages(of_layout(captures, sources, layout), TREE_FIELDS, pages.store_tree)
+    return rows.select("response_id", F.col("pos").alias("ord"), *[f.name for f in TREE_FIELDS])
 
 
 # -- drop-downs ----------------------------------------------------------------------
@@ -145,6 +173,7 @@ def fill_section_header(nodes: DataFrame) -> DataFrame:
     )
     return carried.where(~is_heading).select(
         "response_id",
+        "source",
         F.col("_ord").cast("long").alias("ord"),
         F.col("_heading").alias("heading"),
         C.trimmed_or_null("name").alias("name"),
@@ -159,7 +188,7 @@ def section_blocks(captures: DataFrame) -> DataFrame:
 
 
 def extract_section_blocks(captures: DataFrame, sources: DataFrame, layout: str = "bakery_sections") -> DataFrame:
-    return section_blocks(of_layout(captures, sources, layout)).drop("tel")
+    return section_blocks(of_layout(captures, sources, layout)).drop("tel", "source")
 
 
 # -- page-wide fields ------------------------------------------------------------------------
@@ -178,7 +207,7 @@ def gas_rows(captures: DataFrame) -> DataFrame:
 
 def attach_page_fields(captures: DataFrame, sources: DataFrame, layout: str = "gas_table") -> DataFrame:
     """Station rows with the page-wide phone and footer email copied on."""
-    return gas_rows(of_layout(captures, sources, layout)).drop("links")
+    return gas_rows(of_layout(captures, sources, layout)).drop("links", "source")
 
 
 # -- JSON ----------------------------------------------------------------------------------
@@ -188,14 +217,16 @@ RECORD_ARRAYS = {("bank_api", "branches"): "atmsAndBranches", ("dealer_api", "de
 def json_records(captures: DataFrame, array_name: str) -> DataFrame:
     """(response_id, ord, fields): elements of a named array as text maps."""
     arr = F.from_json(F.col("body"), f"struct<`{array_name}`:array<map<string,string>>>")[array_name]
-    return captures.select("response_id", F.posexplode(arr).alias("ord", "fields")).withColumn("ord", F.col("ord").cast("long"))
+    return captures.select("response_id", "source", F.posexplode(arr).alias("ord", "fields")).withColumn(
+        "ord", F.col("ord").cast("long")
+    )
 
 
 def explode_json_records(captures: DataFrame, sources: DataFrame) -> DataFrame:
     """Branch and dealer array elements of captured JSON bodies, one row each."""
     parts = []
     for (layout, stage), name in RECORD_ARRAYS.items():
-        parts.append(json_records(of_layout(captures, sources, layout, stage), name))
+        parts.append(json_records(of_layout(captures, sources, layout, stage), name).select("response_id", "ord", "fields"))
     return parts[0].unionByName(parts[1])
 
 
@@ -220,11 +251,13 @@ def embedded_array(body: F.Column) -> F.Column:
 def embedded_records(captures: DataFrame) -> DataFrame:
     """(response_id, ord, fields) of the JSON array embedded in script text."""
     arr = F.from_json(embedded_array(F.col("body")), "array<map<string,string>>")
-    return captures.select("response_id", F.posexplode(arr).alias("ord", "fields")).withColumn("ord", F.col("ord").cast("long"))
+    return captures.select("response_id", "source", F.posexplode(arr).alias("ord", "fields")).withColumn(
+        "ord", F.col("ord").cast("long")
+    )
 
 
 def extract_embedded_json(captures: DataFrame, sources: DataFrame, layout: str = "shoe_feed") -> DataFrame:
-    return embedded_records(of_layout(captures, sources, layout))
+    return embedded_records(of_layout(captures, sources, layout)).select("response_id", "ord", "fields")
 
 
 def json_readable(text: F.Column) -> F.Column:

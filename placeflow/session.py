@@ -47,3 +47,37 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of ``name``."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Page extraction runs library code in Python workers.  When the package is
+    not already distributed (for example with ``--py-files``), it is zipped on
+    the driver and added with ``addPyFile``, which copies it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    listed = ",".join(spark.conf.get(k, "") or "" for k in ("spark.submit.pyFiles", "spark.yarn.dist.pyFiles"))
+    if "placeflow" not in listed:
+        import os
+        import tempfile
+        import zipfile
+
+        root = os.path.dirname(os.path.abspath(__file__))
+        base = os.path.dirname(root)
+        fd, path = tempfile.mkstemp(prefix="placeflow-", suffix=".zip")
+        os.close(fd)
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(root):
+                for f in files:
+                    if f.endswith(".py"):
+                        full = os.path.join(folder, f)
+                        zf.write(full, os.path.relpath(full, base))
+        sc.addPyFile(path)
+    _SHIPPED.add(app)
