@@ -20,9 +20,6 @@ from placeflow.functions import columns as C
 from placeflow.operators.lookup import small
 
 KEY = ["response_id", "ord"]
-NULL_S = F.lit(None).cast("string")
-NULL_D = F.lit(None).cast("double")
-EMPTY = F.array().cast("array<string>")
 
 
 def with_layout(listing: DataFrame, sources: DataFrame, layouts: list[str] | None = None) -> DataFrame:
@@ -104,13 +101,13 @@ def street_city(layout: str, address: str | Column) -> tuple[Column, Column]:
         parts = _trimmed_pieces(a)
         street, city = C.nth(parts, 1), F.lower(C.nth_from_end(parts, 3))
     elif layout == "hotel_cards":
-        parts = _pieces(a, ", ")
+        parts = _trimmed_pieces(a, ", ")
         street = F.when(F.size(parts) >= 3, F.concat_ws(" ", C.nth(parts, 1), C.nth(parts, 2)))
         last = C.nth_from_end(parts, 1)
         city = C.utrim(F.when(F.instr(last, " - ") > 0, F.substring_index(last, " - ", 1)).otherwise(last))
     elif layout == "shoe_feed":
         parts = _pieces(F.regexp_replace(a, r"\r?\n|\r", " "))
-        street, city = C.nth(parts, 1), NULL_S
+        street, city = C.nth(parts, 1), F.lit(None).cast("string")
     else:
         raise ValueError(f"no street rule for layout {layout!r}")
     return F.when(~blank, street), F.when(~blank, city)
@@ -230,7 +227,7 @@ def area_coded_phones(text: str | Column, std_code: str | Column, fallback: str
     """Each 2+ digit run prefixed by the area code; none gives [fallback] or []."""
     runs = F.regexp_extract_all(F.coalesce(C.col(text), F.lit("")), F.lit(r"([0-9]{2,})"), 1)
     code = F.coalesce(C.col(std_code), F.lit(""))
-    fb = F.when(C.col(fallback).isNotNull(), F.array(C.col(fallback))).otherwise(EMPTY)
+    fb = F.when(C.col(fallback).isNotNull(), F.array(C.col(fallback))).otherwise(F.array().cast("array<string>"))
     return F.when(F.size(runs) > 0, F.transform(runs, lambda r: F.concat(code, r))).otherwise(fb)
 
 
@@ -307,7 +304,7 @@ def fill_fallbacks(places: DataFrame, sources: DataFrame) -> DataFrame:
     rows = places.join(small(srcs), "source", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     email = F.when(known & C.is_blank("email"), F.col("fallback_email")).otherwise(F.col("email"))
-    fb_phone = F.when(F.col("fallback_phone").isNotNull(), F.array("fallback_phone")).otherwise(EMPTY)
+    fb_phone = F.when(F.col("fallback_phone").isNotNull(), F.array("fallback_phone")).otherwise(F.array().cast("array<string>"))
     empty_phone = F.coalesce(F.size("phone") <= 0, F.lit(True))
     phone = F.when(known & empty_phone, fb_phone).otherwise(F.col("phone"))
     return rows.select("ref", "source", *KEY, email.alias("email"), phone.alias("phone"))

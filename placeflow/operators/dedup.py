@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from placeflow.functions import columns as C
 
-FIRST = [F.col("response_id").asc(), F.col("ord").asc()]
 
 # Reference SQL (DuckDB, place_records registered as a view) for both dedups.
 DEDUP_BY_REF_SQL = """
@@ -37,7 +36,7 @@ WHERE rn = 1
 
 def first_per_key(df: DataFrame, keys: list[str | F.Column]) -> DataFrame:
     """The first row of each key by (response_id, ord), all columns unchanged."""
-    w = Window.partitionBy(*keys).orderBy(*FIRST)
+    w = Window.partitionBy(*keys).orderBy(F.col("response_id").asc(), F.col("ord").asc())
     return df.withColumn("_first", F.row_number().over(w)).where("_first = 1").drop("_first")
 
 

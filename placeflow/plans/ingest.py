@@ -33,7 +33,6 @@ from placeflow.operators.requests import latest_captures
 from placeflow.schema import PLACE_COLUMNS
 from placeflow.session import new_run_dir
 
-EMPTY = F.array().cast("array<string>")
 
 
 @dataclass

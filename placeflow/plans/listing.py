@@ -20,8 +20,6 @@ from placeflow.operators.lookup import small
 from placeflow.operators.places import conform_places, issues_for
 from placeflow.schema import PLACE_COLUMNS
 
-NULL_S = F.lit(None).cast("string")
-EMPTY = F.array().cast("array<string>")
 
 
 def _pairs(rules: dict[str, tuple[Column, Column]]) -> tuple[Column, Column]:
@@ -44,11 +42,11 @@ def listing_mapping() -> tuple[dict[str, Column], dict[str, Column]]:
             "fuel_tables": K.street_city("fuel_tables", "address"),
             "hotel_cards": K.street_city("hotel_cards", "address"),
             "shoe_feed": (K.street_city("shoe_feed", "address")[0], F.col("city")),
-            "dealer_api": (NULL_S, F.col("city")),
-            "bank_api": (NULL_S, F.col("city")),
-            "gas_table": (NULL_S, F.col("city")),
-            "jeweller_tree": (NULL_S, F.col("city")),
-            "branch_table": (NULL_S, F.col("city")),
+            "dealer_api": (F.lit(None).cast("string"), F.col("city")),
+            "bank_api": (F.lit(None).cast("string"), F.col("city")),
+            "gas_table": (F.lit(None).cast("string"), F.col("city")),
+            "jeweller_tree": (F.lit(None).cast("string"), F.col("city")),
+            "branch_table": (F.lit(None).cast("string"), F.col("city")),
         }
     )
     lat, lon = _pairs(
@@ -96,7 +94,7 @@ def listing_mapping() -> tuple[dict[str, Column], dict[str, Column]]:
                 "dealer_api": K.phones_from_columns("phone_cols"),
                 "bank_api": K.area_coded_phones("phone_text", "std_code", "fallback_phone"),
             },
-            EMPTY,
+            F.array().cast("array<string>"),
         ),
         "email": K.by_layout(
             {
