@@ -12,11 +12,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 200_000
 
 
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
 def small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
     The check reads at most ``max_rows + 1`` rows of the lookup table, so its
-    cost is bounded no matter how large the table turns out to be.
+    cost is bounded no matter how large the table turns out to be.  Results
+    are remembered per plan (``semanticHash``), so a lookup joined many times
+    in one job is counted once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    fits = _CHECKED.get(key)
+    if fits is None:
+        fits = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[key] = fits
+    return F.broadcast(df) if fits else df
