@@ -43,10 +43,28 @@ class Inputs:
     sources: DataFrame
     countries: DataFrame
     requests: DataFrame | None = None
+    latest: DataFrame | None = None
+
+
+def stage_latest(spark: SparkSession, inp: Inputs, path: str) -> Inputs:
+    """Select the latest capture per request once for all layouts.
+
+    The captures are scanned and shuffled once; the winners are written
+    partitioned by layout, so each layout job reads only its own partition
+    (partition pruning) instead of scanning every capture again.
+    """
+    tagged = X.of_layout(inp.captures, inp.sources, LAYOUTS)
+    latest_captures(tagged).write.mode("overwrite").partitionBy("layout").parquet(path)
+    staged = spark.read.parquet(path)
+    return Inputs(inp.captures, inp.sources, inp.countries, inp.requests, latest=staged)
 
 
 def layout_captures(inp: Inputs, layout: str, stage: str | None = None) -> DataFrame:
     """Latest capture per request of the layout's sources (and stage)."""
+    if inp.latest is not None:
+        caps = inp.latest.where(F.col("layout") == layout)
+        caps = caps if stage is None else caps.where(F.col("stage") == stage)
+        return caps.drop("layout")
     return latest_captures(X.of_layout(inp.captures, inp.sources, layout, stage).drop("layout"))
 
 

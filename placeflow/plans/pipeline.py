@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from placeflow.operators import quality as Q
 from placeflow.operators.dedup import dedup_by_ref
 from placeflow.operators.enrich import apply_source_defaults, attach_categories, tag_source
-from placeflow.plans.ingest import LAYOUTS, Inputs, places_of_layout
+from placeflow.plans.ingest import LAYOUTS, Inputs, places_of_layout, stage_latest
 from placeflow.schema import PLACE_COLUMNS
 from placeflow.session import new_run_dir
 from placeflow.sources.sinks import write_places_csv
 
 
 def all_places(spark: SparkSession, inp: Inputs, run: str) -> DataFrame:
-    """Union of every layout's places (raw HTML records staged under ``run``)."""
-    parts = [places_of_layout(spark, inp, layout, f"{run}/stage-{layout}") for layout in LAYOUTS]
+    """Union of every layout's places (latest captures and raw HTML records staged under ``run``)."""
+    staged = stage_latest(spark, inp, f"{run}/latest")
+    parts = [places_of_layout(spark, staged, layout, f"{run}/stage-{layout}") for layout in LAYOUTS]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

@@ -12,7 +12,8 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8, app_na
 
     AQE re-plans joins at runtime (small sides become broadcasts, skewed
     partitions are split), the clock is UTC so timestamps compare the same
-    everywhere, and the web UI stays off.
+    everywhere, streaming state lives in RocksDB (dedup state grows with the
+    number of keys and must not sit on the JVM heap), and the web UI stays off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +26,10 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8, app_na
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
 

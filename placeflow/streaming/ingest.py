@@ -49,7 +49,7 @@ def append_batch(spark: SparkSession, inp: Inputs, sink: str, work: str):
 
 
 def run_stream(spark: SparkSession, inp: Inputs, feed: str, sink: str, checkpoint: str, work: str,
-               files_per_batch: int = 1) -> None:
+               files_per_batch: int = 2) -> None:
     stream = spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", files_per_batch).parquet(feed)
     query = (
         stream.writeStream.foreachBatch(append_batch(spark, inp, sink, work))
