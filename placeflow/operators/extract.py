@@ -217,9 +217,8 @@ RECORD_ARRAYS = {("bank_api", "branches"): "atmsAndBranches", ("dealer_api", "de
 def json_records(captures: DataFrame, array_name: str) -> DataFrame:
     """(response_id, ord, fields): elements of a named array as text maps."""
     arr = F.from_json(F.col("body"), f"struct<`{array_name}`:array<map<string,string>>>")[array_name]
-    return captures.select("response_id", "source", F.posexplode(arr).alias("ord", "fields")).withColumn(
-        "ord", F.col("ord").cast("long")
-    )
+    carry = [c for c in ("response_id", "source", "request_key") if c in captures.columns]
+    return captures.select(*carry, F.posexplode(arr).alias("ord", "fields")).withColumn("ord", F.col("ord").cast("long"))
 
 
 def explode_json_records(captures: DataFrame, sources: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from placeflow.operators.enrich import chain_lookup
 from placeflow.operators.lookup import small
 from placeflow.operators.places import conform_places, issues_for
 from placeflow.operators.requests import latest_captures
-from placeflow.schema import PLACE_COLUMNS
+from placeflow.schema import PLACE_COLUMNS, PLACES
 from placeflow.session import new_run_dir
 
 
@@ -349,7 +349,7 @@ def extract_layout(spark: SparkSession, inp: Inputs, layout: str, stage_dir: str
     else:
         stage, array_name = JSON_LAYOUTS[layout]
         caps = layout_captures(inp, layout, stage)
-        records = X.json_records(caps, array_name).join(caps.select("response_id", "request_key"), "response_id")
+        records = X.json_records(caps, array_name)
     bad = caps.where(
         F.coalesce(X.unreadable_flag(F.lit(layout), F.col("stage"), F.col("body")), F.lit(False))
     ).select("response_id", "source", "stage", "url")
@@ -363,7 +363,7 @@ def ingest_layout(spark: SparkSession, inp: Inputs, layout: str, out_dir: str |
     places = DERIVE[layout](records, inp)
     bad.write.mode("errorifexists").parquet(f"{run}/unreadable")
     places.write.mode("errorifexists").partitionBy("source").parquet(f"{run}/places")
-    return spark.read.parquet(f"{run}/places").select(*PLACE_COLUMNS)
+    return spark.read.schema(PLACES).parquet(f"{run}/places").select(*PLACE_COLUMNS)
 
 
 def places_of_layout(spark: SparkSession, inp: Inputs, layout: str, stage_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from placeflow.operators import quality as Q
 from placeflow.operators.dedup import dedup_by_ref
 from placeflow.operators.enrich import apply_source_defaults, attach_categories, tag_source
 from placeflow.plans.ingest import LAYOUTS, Inputs, places_of_layout, stage_latest
-from placeflow.schema import PLACE_COLUMNS
+from placeflow.schema import PLACE_COLUMNS, PLACES
 from placeflow.session import new_run_dir
 from placeflow.sources.sinks import write_places_csv
 
@@ -37,7 +37,7 @@ def ingest_all(spark: SparkSession, inp: Inputs, bounds: DataFrame, taxonomy: Da
     places = apply_source_defaults(places, inp.sources)
     places = attach_categories(places, inp.sources, taxonomy, with_labels=False)
     places.select(*PLACE_COLUMNS).write.partitionBy("source").parquet(f"{run}/places")
-    stored = spark.read.parquet(f"{run}/places").select(*PLACE_COLUMNS)
+    stored = spark.read.schema(PLACES).parquet(f"{run}/places").select(*PLACE_COLUMNS)
     report = Q.source_quality_report(stored, bounds)
     report.write.parquet(f"{run}/quality")
     counts = Q.check_item_counts(stored, bounds)

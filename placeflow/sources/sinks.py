@@ -24,6 +24,11 @@ CSV_OPTIONS = {
 }
 
 
+# Read-side marker for unquoted empty fields; it cannot occur in written text
+# because the writer quotes every non-null value that is empty.
+NULL_MARKER = "\u0000null\u0000"
+
+
 def export_frame(places: DataFrame) -> DataFrame:
     """Places in the sample file's eleven columns; phones joined by ';'."""
     return places.select(
@@ -40,7 +45,10 @@ def write_places_csv(places: DataFrame, path: str) -> None:
 
 def read_places_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", mode="FAILFAST").csv(path)
+    # An unquoted empty field is null and a quoted one ("") an empty string:
+    # the parser maps the former to the null marker and the latter to emptyValue.
+    opts = {**CSV_OPTIONS, "nullValue": NULL_MARKER, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**opts).csv(path)
 
 
 def export_places_csv(spark: SparkSession, places: DataFrame, path: str) -> DataFrame:
@@ -71,8 +79,9 @@ def write_version(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").partitionBy("source").parquet(path)
 
 
-def read_version(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a written version with its schema (the partition column keeps its type)."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def merge_demo(spark: SparkSession, places: DataFrame, cutoff: str = "2026-04-01T00:00:00Z") -> DataFrame:
@@ -83,13 +92,13 @@ def merge_demo(spark: SparkSession, places: DataFrame, cutoff: str = "2026-04-01
     nothing.
     """
     run = new_run_dir(spark, "places-merge")
-    columns = places.columns
+    schema = places.schema
     at = F.lit(cutoff).cast("timestamp")
     early = places.where(F.col("seen_at") < at)
     batch = places.where(~(F.col("seen_at") < at) | F.col("seen_at").isNull())
     write_version(dedup_by_ref(early), f"{run}/v0")
-    v0 = read_version(spark, f"{run}/v0", columns)
+    v0 = read_version(spark, f"{run}/v0", schema)
     write_version(merge_by_ref(v0, batch), f"{run}/v1")
-    v1 = read_version(spark, f"{run}/v1", columns)
+    v1 = read_version(spark, f"{run}/v1", schema)
     write_version(merge_by_ref(v1, batch), f"{run}/v2")
-    return read_version(spark, f"{run}/v2", columns)
+    return read_version(spark, f"{run}/v2", schema)

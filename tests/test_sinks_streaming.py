@@ -32,7 +32,7 @@ def test_csv_round_trip_keeps_text(spark):
     assert got["a"]["name"] == ' Lake "View", North ' and got["a"]["addr_full"] == "Plot 9,\nRing Road"
     assert got["a"]["phone"] == "1;2" and got["a"]["city"] == "गगला"
     assert float(got["a"]["lat"]) == 18.457583 and float(got["b"]["lat"]) == 1.0e-5
-    assert got["b"]["lon"] is None and got["b"]["email"] is None
+    assert got["b"]["lon"] is None and got["b"]["email"] is None and got["b"]["name"] == ""
 
 
 def test_merge_is_idempotent_and_keeps_first(spark):
