@@ -33,11 +33,22 @@ def _match_keys(requests: DataFrame) -> DataFrame:
     return requests.withColumn("_match_url", url).withColumn("form_signature", C.form_signature("form"))
 
 
-def seed_level(sources: DataFrame, issued: DataFrame) -> DataFrame:
-    """Issued requests that start at one of their source's seeds."""
+def seed_level(sources: DataFrame, issued: DataFrame, latest: DataFrame) -> DataFrame:
+    """Requests that start at one of their source's seeds.
+
+    These are the issued requests whose URL, without query and fragment,
+    equals a seed URL of the same source and method, plus captured responses
+    at a seed URL that have no issued request row (their request is rebuilt
+    from the seed's method and the captured URL and key).
+    """
     seeds = R.build_seed_requests(sources).select("source", "method", F.col("url").alias("_seed"))
     base = F.regexp_replace(C.drop_fragment("url"), r"\?.*$", "")
-    return issued.withColumn("_seed", base).join(seeds, ["source", "method", "_seed"], "left_semi").drop("_seed")
+    from_issued = issued.withColumn("_seed", base).join(seeds, ["source", "method", "_seed"], "left_semi")
+    caps = latest.withColumn("_seed", base).join(issued.select("source", "request_key"), ["source", "request_key"], "left_anti")
+    from_caps = caps.join(seeds, ["source", "_seed"]).select(
+        "source", "stage", "method", "url", R.null_map().alias("form"), R.null_map().alias("context"), "request_key"
+    )
+    return from_issued.select(*REQUEST_COLUMNS).unionByName(from_caps)
 
 
 def dealer_city_requests(captures: DataFrame, sources: DataFrame,
@@ -67,8 +78,9 @@ def children(captured: DataFrame, issued: DataFrame, sources: DataFrame) -> Data
 
 def resolve_level(level: DataFrame, issued: DataFrame, latest: DataFrame) -> DataFrame:
     """Attach the issued request key and its latest capture to each request of a level."""
-    keys = _match_keys(issued).groupBy(*MATCH).agg(F.min("request_key").alias("_issued_key"))
+    keys = _match_keys(issued).groupBy(*MATCH).agg(F.min("request_key").alias("_issued"))
     matched = _match_keys(level).join(keys, MATCH, "left")
+    matched = matched.withColumn("_issued_key", F.coalesce("_issued", "request_key")).drop("_issued")
     caps = latest.select("source", F.col("request_key").alias("_issued_key"), "response_id", "fetched_at")
     return matched.join(caps, ["source", "_issued_key"], "left")
 
@@ -77,7 +89,7 @@ def crawl_to_fixpoint(spark: SparkSession, sources: DataFrame, captures: DataFra
                       rules: DataFrame) -> DataFrame:
     run = new_run_dir(spark, "crawl")
     latest = R.latest_captures(captures)
-    level = seed_level(sources, issued).select(*REQUEST_COLUMNS)
+    level = seed_level(sources, issued, latest)
     reached_path = None
     for n in range(MAX_LEVELS):
         permitted = R.filter_robots(R.filter_allowed_domains(level, sources), rules)
