@@ -1,7 +1,9 @@
 """Deduplication of place records.
 
 "First" is the lowest (response_id, ord), the capture order, so the result
-does not depend on arrival order or partitioning.  ``row_number() = 1`` over a
+does not depend on arrival order or partitioning.  Rows tied on the position
+fall back to the earliest ``seen_at`` when the table has one, so a task that
+is recomputed after a lost executor picks the same row again.  ``row_number() = 1`` over a
 window lets Spark keep only each key's top row per partition before the
 shuffle (a window group limit), so repeats are dropped map-side.  The key
 includes ``ref`` or ``name``, so a source holding a large share of all rows
@@ -19,14 +21,14 @@ from placeflow.functions import columns as C
 # Reference SQL (DuckDB, place_records registered as a view) for both dedups.
 DEDUP_BY_REF_SQL = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY source, ref ORDER BY response_id, ord) AS rn
+  SELECT *, row_number() OVER (PARTITION BY source, ref ORDER BY response_id, ord, seen_at) AS rn
   FROM place_records)
 WHERE rn = 1
 """
 
 DEDUP_BY_NAME_SQL = r"""
 SELECT * EXCLUDE (rn, tname) FROM (
-  SELECT *, row_number() OVER (PARTITION BY source, tname ORDER BY response_id, ord) AS rn
+  SELECT *, row_number() OVER (PARTITION BY source, tname ORDER BY response_id, ord, seen_at) AS rn
   FROM (SELECT *, regexp_replace(name, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g') AS tname
         FROM place_records)
   WHERE tname IS NOT NULL AND tname <> '')
@@ -36,7 +38,10 @@ WHERE rn = 1
 
 def first_per_key(df: DataFrame, keys: list[str | F.Column]) -> DataFrame:
     """The first row of each key by (response_id, ord), all columns unchanged."""
-    w = Window.partitionBy(*keys).orderBy(F.col("response_id").asc(), F.col("ord").asc())
+    order = [F.col("response_id").asc(), F.col("ord").asc()]
+    if "seen_at" in df.columns:
+        order.append(F.col("seen_at").asc())
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_first", F.row_number().over(w)).where("_first = 1").drop("_first")
 
 
