@@ -75,35 +75,36 @@ def plain_decimal(c: str | Column) -> Column:
     return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast("double"))
 
 
+# Degrees, then optional minutes and seconds, each number before its mark
+# (minutes: ' or ’; seconds: " or ”, which may be left off), then an optional
+# hemisphere letter.
+_DMS = r"^(-?[0-9]+(?:\.[0-9]+)?)°(?:([0-9]+(?:\.[0-9]+)?)['’])?(?:([0-9]+(?:\.[0-9]+)?)[\"”]?)?([NSEWnsew])?$"
+
+
 def dms_to_decimal(c: str | Column, round_to: int = 6) -> Column:
     """Degrees, minutes and seconds text to signed decimal degrees.
 
-    Spaces are dropped.  With a degree sign the pieces between the marks
-    (``°``, ``'`` or ``’``, ``"`` or ``”``) are degrees, minutes and seconds by
-    position, missing pieces count as zero, the sign of the degrees applies to
-    the whole angle and a trailing S or W negates; the result is rounded.
-    Without a degree sign the text must be a plain decimal and is returned
-    unrounded.  Anything else gives null.
+    Spaces are dropped.  With a degree sign the numbers before the degree,
+    minute (``'`` or ``’``) and second (``"`` or ``”``) marks are read,
+    missing parts count as zero, the sign of the degrees applies to the whole
+    angle and a trailing S or W negates; the result is rounded.  Without a
+    degree sign the text must be a plain decimal and is returned unrounded.
+    Anything else gives null.
+
+    One regular expression reads all parts, and the cleaned text is the first
+    thing every branch tests, so Spark evaluates it once per row (common
+    subexpression elimination) instead of once per use.
     """
     v = F.regexp_replace(col(c), r"(?U)\s", "")
-    hemi = F.upper(F.regexp_extract(v, r"([NSEWnsew])$", 1))
-    core = F.regexp_replace(v, r"[NSEWnsew]$", "")
-    parts = F.filter(F.split(core, "[°'’\"”]"), lambda p: F.length(p) > 0)
-    deg = F.try_element_at(parts, F.lit(1))
-    mins = F.coalesce(F.try_element_at(parts, F.lit(2)), F.lit("0"))
-    secs = F.coalesce(F.try_element_at(parts, F.lit(3)), F.lit("0"))
-    ok = (
-        deg.rlike(PLAIN_DECIMAL)
-        & mins.rlike(r"^[0-9]+(\.[0-9]+)?$")
-        & secs.rlike(r"^[0-9]+(\.[0-9]+)?$")
-        & (F.size(parts) <= 3)
-        & (F.size(parts) >= 1)
+    deg, mins, secs, hemi = (F.regexp_extract(v, _DMS, i) for i in (1, 2, 3, 4))
+    magnitude = (
+        F.abs(deg.try_cast("double"))
+        + F.coalesce(mins.try_cast("double"), F.lit(0.0)) / 60
+        + F.coalesce(secs.try_cast("double"), F.lit(0.0)) / 3600
     )
-    d = deg.try_cast("double")
-    magnitude = F.abs(d) + mins.try_cast("double") / 60 + secs.try_cast("double") / 3600
-    sign = F.when(deg.startswith("-"), -1.0).otherwise(1.0) * F.when(hemi.isin("S", "W"), -1.0).otherwise(1.0)
-    dms = F.when(ok, F.round(sign * magnitude, round_to))
-    return F.when(F.length(v) == 0, F.lit(None).cast("double")).when(F.instr(v, "°") > 0, dms).otherwise(plain_decimal(v))
+    sign = F.when(deg.startswith("-"), -1.0).otherwise(1.0) * F.when(F.upper(hemi).isin("S", "W"), -1.0).otherwise(1.0)
+    dms = F.when(F.length(deg) > 0, F.round(sign * magnitude, round_to))
+    return F.when(F.instr(v, "°") > 0, dms).otherwise(plain_decimal(v))
 
 
 # -- phones -------------------------------------------------------------------

@@ -27,7 +27,7 @@ def with_layout(listing: DataFrame, sources: DataFrame, layouts: list[str] | Non
     srcs = sources.select("source", "layout", "fallback_phone", "fallback_email")
     if layouts is not None:
         srcs = srcs.where(F.col("layout").isin(layouts))
-    return listing.join(small(srcs), "source")
+    return listing.join(small(srcs, rows_of=sources), "source")
 
 
 def by_layout(rules: dict[str, Column], default: Column | None = None) -> Column:
@@ -301,7 +301,7 @@ def normalize_store_urls(listing: DataFrame, sources: DataFrame) -> DataFrame:
 def fill_fallbacks(places: DataFrame, sources: DataFrame) -> DataFrame:
     """Null or blank emails and empty phone lists take the chain's fallback values."""
     srcs = sources.select("source", F.lit(True).alias("_known"), "fallback_email", "fallback_phone")
-    rows = places.join(small(srcs), "source", "left")
+    rows = places.join(small(srcs, rows_of=sources), "source", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     email = F.when(known & C.is_blank("email"), F.col("fallback_email")).otherwise(F.col("email"))
     fb_phone = F.when(F.col("fallback_phone").isNotNull(), F.array("fallback_phone")).otherwise(F.array().cast("array<string>"))
@@ -322,6 +322,6 @@ def place_ref(layout: Column, upstream_id: Column, source: Column, response_id:
 
 
 def assign_refs(listing: DataFrame, sources: DataFrame) -> DataFrame:
-    rows = listing.join(small(sources.select("source", "layout")), "source", "left")
+    rows = listing.join(small(sources.select("source", "layout"), rows_of=sources), "source", "left")
     ref = place_ref(F.col("layout"), F.col("upstream_id"), F.col("source"), F.col("response_id"), F.col("ord"))
     return rows.select(*KEY, "source", ref.alias("ref"))

@@ -27,7 +27,7 @@ def tag_source(places: DataFrame) -> DataFrame:
 def apply_source_defaults(places: DataFrame, sources: DataFrame) -> DataFrame:
     """Fill null string fields from the source's defaults map; '' and values stay."""
     defaults = sources.select("source", F.col("defaults").alias("_defaults"))
-    rows = places.join(small(defaults), "source", "left")
+    rows = places.join(small(defaults, rows_of=sources), "source", "left")
     filled = {
         name: F.coalesce(F.col(name), F.col("_defaults")[name]) for name in PLACE_STRING_FIELDS if name in places.columns
     }
@@ -40,14 +40,14 @@ def chain_lookup(sources: DataFrame, countries: DataFrame) -> DataFrame:
     srcs = sources.select("source", "chain_id", "chain_name", "brand", first_country.alias("_country"))
     codes = countries.select(F.lower(C.utrim("name")).alias("_country"), F.col("alpha_3").alias("country"))
     codes = codes.groupBy("_country").agg(F.min("country").alias("country"))
-    return srcs.join(small(codes), "_country", "left").drop("_country")
+    return srcs.join(small(codes, rows_of=countries), "_country", "left").drop("_country")
 
 
 def attach_chain(places: DataFrame, sources: DataFrame, countries: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Stamp chain id, chain name, brand and country code from the source."""
     lookup = chain_lookup(sources, countries)
     base = places.drop("chain_id", "chain_name", "brand", "country")
-    out = base.join(small(lookup), "source", "left")
+    out = base.join(small(lookup, rows_of=sources), "source", "left")
     cols = keep if keep is not None else places.columns
     return out.select(*cols)
 
@@ -55,7 +55,7 @@ def attach_chain(places: DataFrame, sources: DataFrame, countries: DataFrame, ke
 def category_lookup(sources: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Per source: its known category codes sorted by code, and their labels."""
     codes = sources.select("source", F.explode_outer(F.array_distinct("category_codes")).alias("code"))
-    known = codes.join(small(taxonomy.select("code", "label")), "code")
+    known = codes.join(small(taxonomy.select("code", "label"), rows_of=taxonomy), "code")
     per_source = known.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("code", "label"))).alias("_cats"))
     return sources.select("source").join(per_source, "source", "left").select(
         "source",
@@ -68,7 +68,7 @@ def attach_categories(places: DataFrame, sources: DataFrame, taxonomy: DataFrame
     """Give each place its source's category codes (and labels); none gives []."""
     lookup = category_lookup(sources, taxonomy)
     base = places.drop("categories")
-    out = base.join(small(lookup), "source", "left")
+    out = base.join(small(lookup, rows_of=sources), "source", "left")
     empty = F.array().cast("array<string>")
     out = out.withColumn("categories", F.coalesce("categories", empty)).withColumn(
         "category_labels", F.coalesce("category_labels", empty)

@@ -33,7 +33,7 @@ def of_layout(captures: DataFrame, sources: DataFrame, layout: str | list[str],
     layouts = [layout] if isinstance(layout, str) else list(layout)
     srcs = sources.where(F.col("layout").isin(layouts)).select("source", "layout")
     picked = captures if stage is None else captures.where(F.col("stage") == stage)
-    return picked.join(small(srcs), "source")
+    return picked.join(small(srcs, rows_of=sources), "source")
 
 
 UNREADABLE_POS = -1

@@ -15,17 +15,21 @@ BROADCAST_ROWS = 200_000
 _CHECKED: dict[tuple[int, int], bool] = {}
 
 
-def small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def small(df: DataFrame, max_rows: int = BROADCAST_ROWS, rows_of: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
-    The check reads at most ``max_rows + 1`` rows of the lookup table, so its
-    cost is bounded no matter how large the table turns out to be.  Results
-    are remembered per plan (``semanticHash``), so a lookup joined many times
-    in one job is counted once.
+    The check reads at most ``max_rows + 1`` rows, so its cost is bounded no
+    matter how large the table turns out to be.  ``rows_of`` names the table
+    that bounds ``df``: a lookup that is a filter, a projection or a per-key
+    aggregate of one table has at most as many rows as that table, so the
+    check runs on the table instead.  Results are remembered per plan
+    (``semanticHash``), so each lookup table is counted once per session
+    however many jobs and joins use lookups derived from it.
     """
-    key = (df.semanticHash(), max_rows)
+    basis = df if rows_of is None else rows_of
+    key = (basis.semanticHash(), max_rows)
     fits = _CHECKED.get(key)
     if fits is None:
-        fits = df.limit(max_rows + 1).count() <= max_rows
+        fits = basis.limit(max_rows + 1).count() <= max_rows
         _CHECKED[key] = fits
     return F.broadcast(df) if fits else df

@@ -63,7 +63,7 @@ def filter_allowed_domains(requests: DataFrame, sources: DataFrame) -> DataFrame
     keep = F.col("_allowed").isNull() | F.exists(
         "_allowed", lambda d: host.isNotNull() & ((host == d) | host.endswith(F.concat(F.lit("."), d)))
     )
-    return requests.join(small(allowed), "source", "inner").where(keep).select(*requests.columns)
+    return requests.join(small(allowed, rows_of=sources), "source", "inner").where(keep).select(*requests.columns)
 
 
 def robots_rule_sets(rules: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def filter_robots(requests: DataFrame, rules: DataFrame) -> DataFrame:
     multiply request rows; repeats in the input are kept as they are.
     """
     sets = robots_rule_sets(rules)
-    joined = requests.withColumn("_host", C.url_host("url")).join(small(sets), "_host", "left")
+    joined = requests.withColumn("_host", C.url_host("url")).join(small(sets, rows_of=rules), "_host", "left")
     allowed = robots_allowed(C.url_path_query("url"), F.coalesce(F.col("_rules"), F.array().cast(sets.schema["_rules"].dataType)))
     return joined.where(allowed).select(*requests.columns)
 
@@ -163,7 +163,7 @@ def captures_of(captures: DataFrame, sources: DataFrame, layout: str, stage: str
     """Latest captures of one layout (and stage), with the source's domain."""
     srcs = source_domain(sources).where(F.col("layout") == layout).drop("layout")
     picked = captures if stage is None else captures.where(F.col("stage") == stage)
-    return latest_captures(picked.join(small(srcs), "source", "left_semi")).join(small(srcs), "source")
+    return latest_captures(picked.join(small(srcs, rows_of=sources), "source", "left_semi")).join(small(srcs, rows_of=sources), "source")
 
 
 _LIST_OF_OBJECTS = "struct<data:array<map<string,string>>>"

@@ -32,6 +32,7 @@ from placeflow.operators.places import conform_places, issues_for
 from placeflow.operators.requests import latest_captures
 from placeflow.schema import PLACE_COLUMNS, PLACES
 from placeflow.session import new_run_dir
+from placeflow.sources.tables import spread
 
 
 
@@ -46,14 +47,16 @@ class Inputs:
     latest: DataFrame | None = None
 
 
-def stage_latest(spark: SparkSession, inp: Inputs, path: str) -> Inputs:
-    """Select the latest capture per request once for all layouts.
+def stage_latest(spark: SparkSession, inp: Inputs, path: str, layouts: list[str] | None = None) -> Inputs:
+    """Select the latest capture per request once for the given layouts (default: all).
 
     The captures are scanned and shuffled once; the winners are written
     partitioned by layout, so each layout job reads only its own partition
-    (partition pruning) instead of scanning every capture again.
+    (partition pruning) instead of scanning every capture again.  The written
+    table also cuts lineage before the Python page parse: a lost executor
+    re-reads it instead of re-running the shuffle.
     """
-    tagged = X.of_layout(inp.captures, inp.sources, LAYOUTS)
+    tagged = X.of_layout(inp.captures, inp.sources, layouts or LAYOUTS)
     latest_captures(tagged).write.mode("overwrite").partitionBy("layout").parquet(path)
     staged = spark.read.parquet(path)
     return Inputs(inp.captures, inp.sources, inp.countries, inp.requests, latest=staged)
@@ -64,7 +67,7 @@ def layout_captures(inp: Inputs, layout: str, stage: str | None = None) -> DataF
     if inp.latest is not None:
         caps = inp.latest.where(F.col("layout") == layout)
         caps = caps if stage is None else caps.where(F.col("stage") == stage)
-        return caps.drop("layout")
+        return spread(caps.drop("layout"))
     return latest_captures(X.of_layout(inp.captures, inp.sources, layout, stage).drop("layout"))
 
 
@@ -80,12 +83,12 @@ def finish(records: DataFrame, inp: Inputs, layout: str, mapping: dict[str, Colu
     full = {"ref": ref, "website": F.col("website"), **mapping}
     places = conform_places(records, full, issues_for(checks))
     chain = chain_lookup(inp.sources, inp.countries)
-    stamped = places.drop("chain_id", "chain_name", "brand", "country").join(small(chain), "source", "left")
+    stamped = places.drop("chain_id", "chain_name", "brand", "country").join(small(chain, rows_of=inp.sources), "source", "left")
     return stamped.select(*PLACE_COLUMNS)
 
 
 def with_consts(df: DataFrame, inp: Inputs) -> DataFrame:
-    return df.join(small(_source_consts(inp)), "source", "left")
+    return df.join(small(_source_consts(inp), rows_of=inp.sources), "source", "left")
 
 
 # -- per-layout derivations --------------------------------------------------------
@@ -336,7 +339,7 @@ def extract_layout(spark: SparkSession, inp: Inputs, layout: str, stage_dir: str
         caps = layout_captures(inp, layout)
         fields, reader = HTML_LAYOUTS[layout]
         _html(caps, fields, reader).write.mode("overwrite").parquet(f"{stage_dir}/raw")
-        staged = spark.read.parquet(f"{stage_dir}/raw")
+        staged = spread(spark.read.parquet(f"{stage_dir}/raw"))
         meta = caps.select("response_id", "stage", "url", "request_key")
         bad = staged.where(F.col("pos") == X.UNREADABLE_POS).select("response_id", "source").join(meta, "response_id")
         records = staged.where(F.col("pos") >= 0)
@@ -359,6 +362,8 @@ def extract_layout(spark: SparkSession, inp: Inputs, layout: str, stage_dir: str
 def ingest_layout(spark: SparkSession, inp: Inputs, layout: str, out_dir: str | None = None) -> DataFrame:
     """Run one layout's job; write places partitioned by source; return them."""
     run = out_dir or new_run_dir(spark, f"ingest-{layout}")
+    if inp.latest is None:
+        inp = stage_latest(spark, inp, f"{run}/latest", [layout])
     records, bad = extract_layout(spark, inp, layout, run)
     places = DERIVE[layout](records, inp)
     bad.write.mode("errorifexists").parquet(f"{run}/unreadable")
@@ -367,6 +372,8 @@ def ingest_layout(spark: SparkSession, inp: Inputs, layout: str, out_dir: str |
 
 
 def places_of_layout(spark: SparkSession, inp: Inputs, layout: str, stage_dir: str) -> DataFrame:
-    """One layout's places as a lazy DataFrame (raw HTML records staged under ``stage_dir``)."""
+    """One layout's places as a lazy DataFrame (latest captures and raw HTML records staged under ``stage_dir``)."""
+    if inp.latest is None:
+        inp = stage_latest(spark, inp, f"{stage_dir}/latest", [layout])
     records, _ = extract_layout(spark, inp, layout, stage_dir)
     return DERIVE[layout](records, inp)

@@ -120,9 +120,9 @@ def listing_places(listing: DataFrame, sources: DataFrame, countries: DataFrame)
     srcs = sources.select(
         "source", "layout", F.col("website").alias("source_website"), "fallback_email", "fallback_phone"
     )
-    rows = listing.join(small(srcs), "source", "left")
+    rows = listing.join(small(srcs, rows_of=sources), "source", "left")
     mapping, checks = listing_mapping()
     places = conform_places(rows, mapping, issues_for(checks))
     chain = chain_lookup(sources, countries)
-    stamped = places.drop("chain_id", "chain_name", "brand", "country").join(small(chain), "source", "left")
+    stamped = places.drop("chain_id", "chain_name", "brand", "country").join(small(chain, rows_of=sources), "source", "left")
     return stamped.select(*PLACE_COLUMNS)

@@ -22,7 +22,7 @@ from placeflow.plans import ingest as I
 from placeflow.plans import reports as P
 from placeflow.schema import PLACE_RECORD_COLUMNS
 from placeflow.sources.tables import load_captures as _load_captures
-from placeflow.sources.tables import read_table, table_path
+from placeflow.sources.tables import read_table, spread, table_path
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,7 +30,7 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _caps(spark: SparkSession, root: str) -> DataFrame:
-    return _load_captures(spark, table_path(root, "captures"))
+    return spread(_load_captures(spark, table_path(root, "captures")))
 
 
 def _inputs(spark: SparkSession, root: str, with_requests: bool = False) -> I.Inputs:
@@ -48,7 +48,7 @@ def _places(spark: SparkSession, root: str) -> DataFrame:
 
 # -- captures and requests ---------------------------------------------------------
 def load_captures(spark: SparkSession, root: str) -> DataFrame:
-    return _caps(spark, root)
+    return _load_captures(spark, table_path(root, "captures"))
 
 
 def latest_captures(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +148,7 @@ def unreadable_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 # -- cleaning over listing fields ----------------------------------------------------------
 def _listing(spark: SparkSession, root: str) -> DataFrame:
-    return _t(spark, root, "listing_fields")
+    return spread(_t(spark, root, "listing_fields"))
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+
+    Page parsing and the cleaning rules cost far more CPU per byte than the
+    scan, so a table stored as one small file (one Parquet row group is one
+    split) would otherwise be parsed by a single task.  Such an input is
+    redistributed round-robin over ``min_partitions`` (default: the
+    cluster's parallelism); a large input, already split into many
+    partitions by the scan, is returned unchanged and costs no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def _same_type(a: T.DataType, b: T.DataType) -> bool:
     # Parquet stores UTC-adjusted timestamps; both timestamp flavours come back
     # as TimestampType, so a plain comparison is exact.
