@@ -35,8 +35,9 @@ def collapse_ws(c: str | Column) -> Column:
 
 
 def null_if_empty(c: str | Column) -> Column:
-    c = col(c)
-    return F.when(F.length(c) > 0, c)
+    """Null for '' (and null).  ``nullif`` evaluates its argument once, so
+    nesting these helpers does not copy the argument's expression tree."""
+    return F.nullif(col(c), F.lit(""))
 
 
 def trimmed_or_null(c: str | Column) -> Column:
@@ -60,12 +61,12 @@ def strip_tags(c: str | Column) -> Column:
 
 def nth_from_end(parts: Column, n: int) -> Column:
     """The n-th element from the end of an array (1 = last); null when too short."""
-    return F.when(F.size(parts) >= n, F.try_element_at(parts, F.lit(-n)))
+    return F.try_element_at(parts, F.lit(-n))
 
 
 def nth(parts: Column, n: int) -> Column:
     """The n-th element (1-based); null when too short."""
-    return F.when(F.size(parts) >= n, F.try_element_at(parts, F.lit(n)))
+    return F.try_element_at(parts, F.lit(n))
 
 
 # -- numbers and coordinates --------------------------------------------------

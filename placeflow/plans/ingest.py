@@ -32,6 +32,7 @@ from placeflow.operators.places import conform_places, issues_for
 from placeflow.operators.requests import latest_captures
 from placeflow.schema import PLACE_COLUMNS, PLACES
 from placeflow.session import new_run_dir
+from placeflow.sources.sinks import by_source
 from placeflow.sources.tables import spread
 
 
@@ -57,7 +58,7 @@ def stage_latest(spark: SparkSession, inp: Inputs, path: str, layouts: list[str]
     re-reads it instead of re-running the shuffle.
     """
     tagged = X.of_layout(inp.captures, inp.sources, layouts or LAYOUTS)
-    latest_captures(tagged).write.mode("overwrite").partitionBy("layout").parquet(path)
+    latest_captures(tagged).hint("rebalance", "layout").write.mode("overwrite").partitionBy("layout").parquet(path)
     staged = spark.read.parquet(path)
     return Inputs(inp.captures, inp.sources, inp.countries, inp.requests, latest=staged)
 
@@ -367,7 +368,7 @@ def ingest_layout(spark: SparkSession, inp: Inputs, layout: str, out_dir: str |
     records, bad = extract_layout(spark, inp, layout, run)
     places = DERIVE[layout](records, inp)
     bad.write.mode("errorifexists").parquet(f"{run}/unreadable")
-    places.write.mode("errorifexists").partitionBy("source").parquet(f"{run}/places")
+    by_source(places).write.mode("errorifexists").partitionBy("source").parquet(f"{run}/places")
     return spark.read.schema(PLACES).parquet(f"{run}/places").select(*PLACE_COLUMNS)
 
 

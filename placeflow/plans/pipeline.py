@@ -13,7 +13,7 @@ from placeflow.operators.enrich import apply_source_defaults, attach_categories,
 from placeflow.plans.ingest import LAYOUTS, Inputs, places_of_layout, stage_latest
 from placeflow.schema import PLACE_COLUMNS, PLACES
 from placeflow.session import new_run_dir
-from placeflow.sources.sinks import write_places_csv
+from placeflow.sources.sinks import by_source, write_places_csv
 
 
 def all_places(spark: SparkSession, inp: Inputs, run: str) -> DataFrame:
@@ -36,7 +36,7 @@ def ingest_all(spark: SparkSession, inp: Inputs, bounds: DataFrame, taxonomy: Da
     places = tag_source(places)
     places = apply_source_defaults(places, inp.sources)
     places = attach_categories(places, inp.sources, taxonomy, with_labels=False)
-    places.select(*PLACE_COLUMNS).write.partitionBy("source").parquet(f"{run}/places")
+    by_source(places.select(*PLACE_COLUMNS)).write.partitionBy("source").parquet(f"{run}/places")
     stored = spark.read.schema(PLACES).parquet(f"{run}/places").select(*PLACE_COLUMNS)
     report = Q.source_quality_report(stored, bounds)
     report.write.parquet(f"{run}/quality")

@@ -75,8 +75,20 @@ def merge_by_ref(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return untouched.unionByName(merged)
 
 
+def by_source(df: DataFrame) -> DataFrame:
+    """Group rows by source for a table partitioned by source.
+
+    Without it every task writes one file per source it holds (tasks times
+    sources small files).  The ``rebalance`` hint shuffles by source and lets
+    adaptive execution split a source holding a large share of the rows into
+    several advisory-sized files and merge small sources' tasks, so files
+    stay few and evenly sized whatever the skew.
+    """
+    return df.hint("rebalance", "source")
+
+
 def write_version(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").partitionBy("source").parquet(path)
+    by_source(df).write.mode("errorifexists").partitionBy("source").parquet(path)
 
 
 def read_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
