@@ -298,6 +298,16 @@ def shared_point_report(spark: SparkSession, root: str) -> DataFrame:
     return P.shared_point_report(_places(spark, root))
 
 
+def place_changes(spark: SparkSession, root: str) -> DataFrame:
+    return P.place_changes(_places(spark, root))
+
+
+def source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return P.source_coverage(
+        _t(spark, root, "crawl_requests"), _caps(spark, root), _t(spark, root, "listing_fields"), _t(spark, root, "sources")
+    )
+
+
 # -- end-to-end ingest -----------------------------------------------------------------------------
 def _ingest(layout: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
