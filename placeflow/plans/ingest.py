@@ -16,7 +16,7 @@ Jobs return the written places, read back.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,20 @@ class Inputs:
     countries: DataFrame
     requests: DataFrame | None = None
     latest: DataFrame | None = None
+    _lookups: dict = field(default_factory=dict, repr=False)
+
+    def chain(self) -> DataFrame:
+        """Per-source chain id, name, brand and country code, built once per run."""
+        if "chain" not in self._lookups:
+            self._lookups["chain"] = small(chain_lookup(self.sources, self.countries), rows_of=self.sources)
+        return self._lookups["chain"]
+
+    def consts(self) -> DataFrame:
+        """Per-source website and fallback contacts, built once per run."""
+        if "consts" not in self._lookups:
+            consts = self.sources.select("source", "website", "fallback_email", "fallback_phone")
+            self._lookups["consts"] = small(consts, rows_of=self.sources)
+        return self._lookups["consts"]
 
 
 def stage_latest(spark: SparkSession, inp: Inputs, path: str, layouts: list[str] | None = None) -> Inputs:
@@ -60,7 +74,7 @@ def stage_latest(spark: SparkSession, inp: Inputs, path: str, layouts: list[str]
     tagged = X.of_layout(inp.captures, inp.sources, layouts or LAYOUTS)
     latest_captures(tagged).hint("rebalance", "layout").write.mode("overwrite").partitionBy("layout").parquet(path)
     staged = spark.read.parquet(path)
-    return Inputs(inp.captures, inp.sources, inp.countries, inp.requests, latest=staged)
+    return Inputs(inp.captures, inp.sources, inp.countries, inp.requests, latest=staged, _lookups=inp._lookups)
 
 
 def layout_captures(inp: Inputs, layout: str, stage: str | None = None) -> DataFrame:
@@ -72,10 +86,6 @@ def layout_captures(inp: Inputs, layout: str, stage: str | None = None) -> DataF
     return latest_captures(X.of_layout(inp.captures, inp.sources, layout, stage).drop("layout"))
 
 
-def _source_consts(inp: Inputs) -> DataFrame:
-    return inp.sources.select("source", "website", "fallback_email", "fallback_phone")
-
-
 def finish(records: DataFrame, inp: Inputs, layout: str, mapping: dict[str, Column], checks: dict[str, Column],
            upstream_id: Column | None = None) -> DataFrame:
     """Conform, assign refs and stamp chain data onto derived records."""
@@ -83,13 +93,12 @@ def finish(records: DataFrame, inp: Inputs, layout: str, mapping: dict[str, Colu
                       F.col("source"), F.col("response_id"), F.col("ord"))
     full = {"ref": ref, "website": F.col("website"), **mapping}
     places = conform_places(records, full, issues_for(checks))
-    chain = chain_lookup(inp.sources, inp.countries)
-    stamped = places.drop("chain_id", "chain_name", "brand", "country").join(small(chain, rows_of=inp.sources), "source", "left")
+    stamped = places.drop("chain_id", "chain_name", "brand", "country").join(inp.chain(), "source", "left")
     return stamped.select(*PLACE_COLUMNS)
 
 
 def with_consts(df: DataFrame, inp: Inputs) -> DataFrame:
-    return df.join(small(_source_consts(inp), rows_of=inp.sources), "source", "left")
+    return df.join(inp.consts(), "source", "left")
 
 
 # -- per-layout derivations --------------------------------------------------------

@@ -35,6 +35,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     redistributed round-robin over ``min_partitions`` (default: the
     cluster's parallelism); a large input, already split into many
     partitions by the scan, is returned unchanged and costs no shuffle.
+    It is meant for scans (with filters and projections): asking a plan that
+    holds a shuffle for its partition count would run that shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

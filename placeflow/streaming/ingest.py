@@ -38,7 +38,7 @@ def append_batch(spark: SparkSession, inp: Inputs, sink: str, work: str):
         out = f"{sink}/epoch={epoch}"
         if _has_rows(spark, out):
             return
-        step = Inputs(captures=batch, sources=inp.sources, countries=inp.countries, requests=inp.requests)
+        step = Inputs(captures=batch, sources=inp.sources, countries=inp.countries, requests=inp.requests, _lookups=inp._lookups)
         places = dedup_by_ref(all_places(spark, step, f"{work}/epoch-{epoch}"))
         if _has_rows(spark, sink):
             seen = spark.read.parquet(sink).select("source", "ref")
