@@ -76,9 +76,13 @@ def children(captured: DataFrame, issued: DataFrame, sources: DataFrame) -> Data
     return out
 
 
-def resolve_level(level: DataFrame, issued: DataFrame, latest: DataFrame) -> DataFrame:
+def issued_keys(issued: DataFrame) -> DataFrame:
+    """One issued request key per request identity (the lowest when several)."""
+    return _match_keys(issued).groupBy(*MATCH).agg(F.min("request_key").alias("_issued"))
+
+
+def resolve_level(level: DataFrame, keys: DataFrame, latest: DataFrame) -> DataFrame:
     """Attach the issued request key and its latest capture to each request of a level."""
-    keys = _match_keys(issued).groupBy(*MATCH).agg(F.min("request_key").alias("_issued"))
     matched = _match_keys(level).join(keys, MATCH, "left")
     matched = matched.withColumn("_issued_key", F.coalesce("_issued", "request_key")).drop("_issued")
     caps = latest.select("source", F.col("request_key").alias("_issued_key"), "response_id", "fetched_at")
@@ -88,24 +92,29 @@ def resolve_level(level: DataFrame, issued: DataFrame, latest: DataFrame) -> Dat
 def crawl_to_fixpoint(spark: SparkSession, sources: DataFrame, captures: DataFrame, issued: DataFrame,
                       rules: DataFrame) -> DataFrame:
     run = new_run_dir(spark, "crawl")
-    latest = R.latest_captures(captures)
+    # The latest capture per request and the issued keys are written once and
+    # read by every level, so no level shuffles the capture bodies again.
+    R.latest_captures(captures).write.parquet(f"{run}/latest")
+    latest = spark.read.schema(captures.schema).parquet(f"{run}/latest")
+    issued_keys(issued).write.parquet(f"{run}/issued")
+    keys = spark.read.parquet(f"{run}/issued")
     level = seed_level(sources, issued, latest)
     reached_path = None
     for n in range(MAX_LEVELS):
         permitted = R.filter_robots(R.filter_allowed_domains(level, sources), rules)
-        resolved = resolve_level(R.dedup_requests(permitted), issued, latest)
+        resolved = resolve_level(R.dedup_requests(permitted), keys, latest)
         if reached_path is not None:
-            seen = spark.read.option("basePath", run).parquet(reached_path).select(*MATCH)
+            seen = spark.read.option("basePath", f"{run}/levels").parquet(reached_path).select(*MATCH)
             resolved = resolved.join(seen, MATCH, "left_anti")
-        path = f"{run}/level={n}"
+        path = f"{run}/levels/level={n}"
         resolved.write.parquet(path)
         new = spark.read.parquet(path)
         if new.limit(1).count() == 0:
             break
-        reached_path = f"{run}/level=*"
+        reached_path = f"{run}/levels/level=*"
         got = new.where(F.col("response_id").isNotNull()).select("response_id")
         level = children(latest.join(got, "response_id", "left_semi"), issued, sources)
-    out = spark.read.option("basePath", run).parquet(f"{run}/level=*")
+    out = spark.read.option("basePath", f"{run}/levels").parquet(f"{run}/levels/level=*")
     return out.select(
         *REQUEST_COLUMNS,
         F.col("level").cast("int"),
