@@ -29,7 +29,8 @@ def test_small_checks_the_base_table_once(spark):
     out = lookup.small(derived, max_rows=10, rows_of=base)
     plan = io.StringIO()
     with contextlib.redirect_stdout(plan):
-        spark.range(1000).withColumn("source", F.lit("a")).join(out, "source").explain()
+        keys = spark.range(1000).withColumn("source", F.concat(F.lit("s"), (F.col("id") % 3).cast("string")))
+        keys.join(out, "source").explain()
     assert "BroadcastHashJoin" in plan.getvalue()
     assert list(lookup._CHECKED) == [(base.semanticHash(), 10)]
     # A second lookup derived from the same table reuses the remembered check.
