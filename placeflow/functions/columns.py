@@ -35,9 +35,14 @@ def collapse_ws(c: str | Column) -> Column:
 
 
 def null_if_empty(c: str | Column) -> Column:
-    """Null for '' (and null).  ``nullif`` evaluates its argument once, so
-    nesting these helpers does not copy the argument's expression tree."""
-    return F.nullif(col(c), F.lit(""))
+    """Null for '' (and null).
+
+    The argument appears once in the expression, so nesting these helpers
+    does not copy its tree (a ``CASE`` on the value would double it at every
+    level, and ``nullif`` is rewritten into an extra projection that makes
+    the generated code of large jobs exceed the JVM's method size limit).
+    """
+    return F.try_element_at(F.array_remove(F.array(col(c)), F.lit("")), F.lit(1))
 
 
 def trimmed_or_null(c: str | Column) -> Column:

@@ -79,6 +79,51 @@ def read_pages_marked(captures: DataFrame, schema_fields: list[T.StructField],
     return captures.select("response_id", "source", "body").mapInPandas(_per_page(schema, reader), schema)
 
 
+def read_pages_by_layout(captures: DataFrame,
+                         readers: dict[str, tuple[list[T.StructField], Callable[[str], list[tuple] | None]]]) -> DataFrame:
+    """One parse pass over captures of several page layouts.
+
+    ``captures`` carries a ``layout`` column that picks each page's reader.
+    The output holds (response_id, source, layout, pos) and the union of the
+    readers' fields; a field a layout lacks is null, and an unreadable page
+    gives its marker row (``pos = -1``).  One pass instead of one job per
+    layout: the captures are scanned once and Python workers start once.
+    """
+    union: list[T.StructField] = []
+    for fields, _ in readers.values():
+        for f in fields:
+            same = [u for u in union if u.name == f.name]
+            if same and same[0].dataType != f.dataType:
+                raise ValueError(f"field {f.name} has two types across layouts")
+            if not same:
+                union.append(f)
+    names = [f.name for f in union]
+    slots = {lay: [names.index(f.name) for f in fields] for lay, (fields, _) in readers.items()}
+    schema = T.StructType(
+        [T.StructField("response_id", T.LongType()), T.StructField("source", S), T.StructField("layout", S),
+         T.StructField("pos", T.LongType())] + union
+    )
+    columns = [f.name for f in schema.fields]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for rid, src, lay, body in zip(batch["response_id"], batch["source"], batch["layout"], batch["body"]):
+                records = readers[lay][1](body)
+                if records is None:
+                    rows.append((int(rid), src, lay, UNREADABLE_POS, *([None] * len(names))))
+                    continue
+                for pos, rec in enumerate(records):
+                    row = [None] * len(names)
+                    for slot, value in zip(slots[lay], rec):
+                        row[slot] = value
+                    rows.append((int(rid), src, lay, pos, *row))
+            yield pd.DataFrame(rows, columns=columns)
+
+    ship_package(captures.sparkSession)
+    return captures.select("response_id", "source", "layout", "body").mapInPandas(run, schema)
+
+
 def read_pages(captures: DataFrame, schema_fields: list[T.StructField],
                reader: Callable[[str], list[tuple] | None]) -> DataFrame:
     """Records of readable pages only: (response_id, source, pos, fields...)."""

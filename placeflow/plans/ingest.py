@@ -339,17 +339,37 @@ DERIVE = {
 LAYOUTS = list(DERIVE)
 
 
-def extract_layout(spark: SparkSession, inp: Inputs, layout: str, stage_dir: str) -> tuple[DataFrame, DataFrame]:
+def parse_html_pages(spark: SparkSession, inp: Inputs, path: str, layouts: list[str] | None = None) -> str:
+    """Parse the staged latest captures of every HTML layout in one pass.
+
+    The raw records (and unreadable-page markers) are written under ``path``
+    partitioned by layout, so each layout job reads only its own records.
+    Returns ``path``.
+    """
+    wanted = [lay for lay in (layouts or LAYOUTS) if lay in HTML_LAYOUTS]
+    caps = spread(inp.latest.where(F.col("layout").isin(wanted)))
+    readers = {lay: HTML_LAYOUTS[lay] for lay in wanted}
+    X.read_pages_by_layout(caps, readers).write.mode("overwrite").partitionBy("layout").parquet(path)
+    return path
+
+
+def extract_layout(spark: SparkSession, inp: Inputs, layout: str, stage_dir: str,
+                   parsed: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Raw records and unreadable captures of one layout's latest captures.
 
-    HTML records are staged as Parquet under ``stage_dir`` so the Python pass
+    HTML records are staged as Parquet (under ``stage_dir``, or read from
+    ``parsed`` when all layouts were parsed in one pass) so the Python pass
     runs once even though records and the quarantine both read it.
     """
     if layout in HTML_LAYOUTS:
         caps = layout_captures(inp, layout)
         fields, reader = HTML_LAYOUTS[layout]
-        _html(caps, fields, reader).write.mode("overwrite").parquet(f"{stage_dir}/raw")
-        staged = spread(spark.read.parquet(f"{stage_dir}/raw"))
+        if parsed is None:
+            _html(caps, fields, reader).write.mode("overwrite").parquet(f"{stage_dir}/raw")
+            staged = spread(spark.read.parquet(f"{stage_dir}/raw"))
+        else:
+            mine = spark.read.parquet(parsed).where(F.col("layout") == layout)
+            staged = spread(mine.select("response_id", "source", "pos", *[f.name for f in fields]))
         meta = caps.select("response_id", "stage", "url", "request_key")
         bad = staged.where(F.col("pos") == X.UNREADABLE_POS).select("response_id", "source").join(meta, "response_id")
         records = staged.where(F.col("pos") >= 0)
@@ -381,9 +401,10 @@ def ingest_layout(spark: SparkSession, inp: Inputs, layout: str, out_dir: str |
     return spark.read.schema(PLACES).parquet(f"{run}/places").select(*PLACE_COLUMNS)
 
 
-def places_of_layout(spark: SparkSession, inp: Inputs, layout: str, stage_dir: str) -> DataFrame:
+def places_of_layout(spark: SparkSession, inp: Inputs, layout: str, stage_dir: str,
+                     parsed: str | None = None) -> DataFrame:
     """One layout's places as a lazy DataFrame (latest captures and raw HTML records staged under ``stage_dir``)."""
     if inp.latest is None:
         inp = stage_latest(spark, inp, f"{stage_dir}/latest", [layout])
-    records, _ = extract_layout(spark, inp, layout, stage_dir)
+    records, _ = extract_layout(spark, inp, layout, stage_dir, parsed)
     return DERIVE[layout](records, inp)
