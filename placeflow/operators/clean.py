@@ -247,43 +247,57 @@ def _both(lat: Column, lon: Column) -> tuple[Column, Column]:
     return F.when(ok, lat), F.when(ok, lon)
 
 
-def _pair(a: Column, b: Column) -> tuple[Column, Column]:
-    return _both(C.plain_decimal(C.utrim(a)), C.plain_decimal(C.utrim(b)))
+def _pair_raw(a: Column, b: Column) -> tuple[Column, Column]:
+    return C.plain_decimal(C.utrim(a)), C.plain_decimal(C.utrim(b))
 
 
-def coordinates(layout: str, latitude: str | Column = "latitude", longitude: str | Column = "longitude",
-                map_link: str | Column = "map_link") -> tuple[Column, Column]:
-    """(lat, lon) by the layout's rule; both null unless both are valid numbers."""
+def raw_coordinates(layout: str, latitude: str | Column = "latitude", longitude: str | Column = "longitude",
+                    map_link: str | Column = "map_link") -> tuple[Column, Column]:
+    """(lat, lon) by the layout's rule, each on its own (see ``coordinates``)."""
     link = C.col(map_link)
     if layout == "fuel_tables":
         m = r"@([^,@/]*),([^,@/]*)"
-        return _pair(F.regexp_extract(link, m, 1), F.regexp_extract(link, m, 2))
+        return _pair_raw(F.regexp_extract(link, m, 1), F.regexp_extract(link, m, 2))
     if layout == "gas_table":
         piece = F.try_element_at(F.split(link, "/"), F.lit(6))
         dms = F.split(F.regexp_replace(piece, r"\\", ""), " ")
-        lat_d = C.dms_to_decimal(F.try_element_at(dms, F.lit(1)))
-        lon_d = C.dms_to_decimal(F.try_element_at(dms, F.lit(2)))
-        lat_p, lon_p = _pair(F.split_part(piece, F.lit(","), F.lit(1)), F.split_part(piece, F.lit(","), F.lit(2)))
+        two = F.size(dms) == 2
+        lat_d = F.when(two, C.dms_to_decimal(F.try_element_at(dms, F.lit(1))))
+        lon_d = F.when(two, C.dms_to_decimal(F.try_element_at(dms, F.lit(2))))
+        lat_p, lon_p = _pair_raw(F.split_part(piece, F.lit(","), F.lit(1)), F.split_part(piece, F.lit(","), F.lit(2)))
         has_deg = F.instr(piece, "°") > 0
-        both_d = _both(F.when(F.size(dms) == 2, lat_d), F.when(F.size(dms) == 2, lon_d))
-        return F.when(has_deg, both_d[0]).otherwise(lat_p), F.when(has_deg, both_d[1]).otherwise(lon_p)
+        return F.when(has_deg, lat_d).otherwise(lat_p), F.when(has_deg, lon_d).otherwise(lon_p)
     if layout == "hotel_cards":
         lat = C.col(latitude)
-        return _pair(F.split_part(lat, F.lit(","), F.lit(1)), F.split_part(lat, F.lit(","), F.lit(2)))
+        return _pair_raw(F.split_part(lat, F.lit(","), F.lit(1)), F.split_part(lat, F.lit(","), F.lit(2)))
     if layout in ("jeweller_tree", "shoe_feed"):
-        return _pair(C.col(latitude), C.col(longitude))
+        return _pair_raw(C.col(latitude), C.col(longitude))
     raise ValueError(f"no coordinate rule for layout {layout!r}")
 
 
+def coordinates(layout: str, latitude: str | Column = "latitude", longitude: str | Column = "longitude",
+                map_link: str | Column = "map_link") -> tuple[Column, Column]:
+    """(lat, lon) by the layout's rule; both null unless both are valid numbers."""
+    return _both(*raw_coordinates(layout, latitude, longitude, map_link))
+
+
 COORD_LAYOUTS = ["fuel_tables", "gas_table", "hotel_cards", "jeweller_tree", "shoe_feed"]
 
 
 def extract_coordinates(listing: DataFrame, sources: DataFrame) -> DataFrame:
+    """Coordinates of every listing row of the coordinate-bearing layouts.
+
+    The per-layout values are computed in one projection and the
+    both-or-neither rule in a second one over those columns, so each value's
+    expression is generated and evaluated once.
+    """
     rows = with_layout(listing, sources, COORD_LAYOUTS)
-    pairs = {lay: coordinates(lay) for lay in COORD_LAYOUTS}
+    pairs = {lay: raw_coordinates(lay) for lay in COORD_LAYOUTS}
     lat = by_layout({k: v[0] for k, v in pairs.items()})
     lon = by_layout({k: v[1] for k, v in pairs.items()})
-    return rows.select(*KEY, lat.alias("lat"), lon.alias("lon"))
+    raw = rows.select(*KEY, lat.alias("_lat"), lon.alias("_lon"))
+    both_lat, both_lon = _both(F.col("_lat"), F.col("_lon"))
+    return raw.select(*KEY, both_lat.alias("lat"), both_lon.alias("lon"))
 
 
 # -- hours and links ------------------------------------------------------------------------
