@@ -35,7 +35,6 @@ def listing_mapping() -> tuple[dict[str, Column], dict[str, Column]]:
     branch_addr, branch_email = K.address_and_email("address")
     branch_name = F.when(~C.is_blank("upstream_id"), F.concat_ws(" ", "name", "upstream_id")).otherwise(F.col("name"))
     jeweller_addr = C.null_if_empty(C.word_form(C.strip_tags("address")))
-    fuel_lat, fuel_lon = K.coordinates("fuel_tables")
     street, city = _pairs(
         {
             "bakery_sections": K.street_city("bakery_sections", "address"),
@@ -49,16 +48,10 @@ def listing_mapping() -> tuple[dict[str, Column], dict[str, Column]]:
             "branch_table": (F.lit(None).cast("string"), F.col("city")),
         }
     )
-    lat, lon = _pairs(
-        {
-            "fuel_tables": (F.abs(fuel_lat), fuel_lon),
-            "gas_table": K.coordinates("gas_table"),
-            "hotel_cards": K.coordinates("hotel_cards"),
-            "jeweller_tree": K.coordinates("jeweller_tree"),
-            "shoe_feed": K.coordinates("shoe_feed"),
-            "bank_api": (C.dms_to_decimal("latitude"), C.dms_to_decimal("longitude")),
-        }
-    )
+    # Coordinates come from the two columns added by ``with_raw_coordinates``;
+    # a point needs both values, except bank angles, which convert one by one.
+    keep = (F.col("layout") == "bank_api") | (F.col("_lat").isNotNull() & F.col("_lon").isNotNull())
+    lat, lon = F.when(keep, F.col("_lat")), F.when(keep, F.col("_lon"))
     mapping = {
         "name": K.by_layout({"branch_table": branch_name}, C.trimmed_or_null("name")),
         "addr_full": K.by_layout(
@@ -116,11 +109,31 @@ def listing_mapping() -> tuple[dict[str, Column], dict[str, Column]]:
     return mapping, checks
 
 
+def with_raw_coordinates(rows: DataFrame) -> DataFrame:
+    """Add each row's latitude and longitude by its layout's rule, each on its own.
+
+    The both-or-neither rule is applied later over these two columns, so the
+    coordinate expressions are generated and evaluated once per row.
+    """
+    fuel_lat, fuel_lon = K.raw_coordinates("fuel_tables")
+    lat, lon = _pairs(
+        {
+            "fuel_tables": (F.abs(fuel_lat), fuel_lon),
+            "gas_table": K.raw_coordinates("gas_table"),
+            "hotel_cards": K.raw_coordinates("hotel_cards"),
+            "jeweller_tree": K.raw_coordinates("jeweller_tree"),
+            "shoe_feed": K.raw_coordinates("shoe_feed"),
+            "bank_api": (C.dms_to_decimal("latitude"), C.dms_to_decimal("longitude")),
+        }
+    )
+    return rows.withColumns({"_lat": lat, "_lon": lon})
+
+
 def listing_places(listing: DataFrame, sources: DataFrame, countries: DataFrame) -> DataFrame:
     srcs = sources.select(
         "source", "layout", F.col("website").alias("source_website"), "fallback_email", "fallback_phone"
     )
-    rows = listing.join(small(srcs, rows_of=sources), "source", "left")
+    rows = with_raw_coordinates(listing.join(small(srcs, rows_of=sources), "source", "left"))
     mapping, checks = listing_mapping()
     places = conform_places(rows, mapping, issues_for(checks))
     chain = chain_lookup(sources, countries)
