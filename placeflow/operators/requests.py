@@ -159,11 +159,20 @@ def build_seed_requests(sources: DataFrame) -> DataFrame:
     ).withColumn("request_key", C.request_key("method", "url", "form"))
 
 
-def captures_of(captures: DataFrame, sources: DataFrame, layout: str, stage: str | None = None) -> DataFrame:
-    """Latest captures of one layout (and stage), with the source's domain."""
+def captures_of(captures: DataFrame, sources: DataFrame, layout: str, stage: str | None = None,
+                select_latest: bool = True) -> DataFrame:
+    """Latest captures of one layout (and stage), with the source's domain.
+
+    ``select_latest=False`` is for captures that already hold one (the
+    latest) capture per request, such as a crawl level's, and skips the
+    window and its shuffle.
+    """
     srcs = source_domain(sources).where(F.col("layout") == layout).drop("layout")
     picked = captures if stage is None else captures.where(F.col("stage") == stage)
-    return latest_captures(picked.join(small(srcs, rows_of=sources), "source", "left_semi")).join(small(srcs, rows_of=sources), "source")
+    picked = picked.join(small(srcs, rows_of=sources), "source", "left_semi")
+    if select_latest:
+        picked = latest_captures(picked)
+    return picked.join(small(srcs, rows_of=sources), "source")
 
 
 _LIST_OF_OBJECTS = "struct<data:array<map<string,string>>>"
@@ -184,9 +193,10 @@ DEALER_CITY_URL = "https://api.{domain}/v1/cities?run=0"
 DEALER_URL = "https://api.{domain}/v1/dealers?run=0"
 
 
-def build_city_requests(captures: DataFrame, sources: DataFrame, template: str = CITY_URL) -> DataFrame:
+def build_city_requests(captures: DataFrame, sources: DataFrame, template: str = CITY_URL,
+                        select_latest: bool = True) -> DataFrame:
     """One city-list request per distinct (source, state) of captured bank state lists."""
-    states = captures_of(captures, sources, "bank_api", "states").select(
+    states = captures_of(captures, sources, "bank_api", "states", select_latest).select(
         "source", "domain", F.explode(list_values(F.col("body"))).alias("state")
     ).where(F.col("state").isNotNull()).distinct()
     url = fill_template(template, {"domain": F.col("domain"), "state": C.percent_encode("state")})
@@ -199,10 +209,10 @@ def request_context(requests: DataFrame) -> DataFrame:
 
 
 def build_branch_requests(
-    captures: DataFrame, requests: DataFrame, sources: DataFrame, template: str = BRANCH_URL
+    captures: DataFrame, requests: DataFrame, sources: DataFrame, template: str = BRANCH_URL, select_latest: bool = True
 ) -> DataFrame:
     """One branch request per distinct (source, state, city) of captured bank city lists."""
-    cities = captures_of(captures, sources, "bank_api", "cities").join(request_context(requests), ["source", "request_key"])
+    cities = captures_of(captures, sources, "bank_api", "cities", select_latest).join(request_context(requests), ["source", "request_key"])
     pairs = cities.select(
         "source", "domain", F.col("context")["state"].alias("state"), F.explode(list_values(F.col("body"))).alias("city")
     ).where(F.col("city").isNotNull() & F.col("state").isNotNull()).distinct()
@@ -214,10 +224,10 @@ def build_branch_requests(
 
 
 def build_dealer_requests(
-    captures: DataFrame, requests: DataFrame, sources: DataFrame, template: str = DEALER_URL
+    captures: DataFrame, requests: DataFrame, sources: DataFrame, template: str = DEALER_URL, select_latest: bool = True
 ) -> DataFrame:
     """One POST dealer search per (source, lower-cased city) of captured dealer city lists."""
-    cities = captures_of(captures, sources, "dealer_api", "cities").join(request_context(requests), ["source", "request_key"])
+    cities = captures_of(captures, sources, "dealer_api", "cities", select_latest).join(request_context(requests), ["source", "request_key"])
     names = F.transform(F.from_json(F.col("body"), "array<struct<CityName:string>>"), lambda o: o["CityName"])
     rows = cities.select(
         "source", "domain", F.col("context")["state"].alias("state"), F.explode(names).alias("city")

@@ -54,7 +54,7 @@ def seed_level(sources: DataFrame, issued: DataFrame, latest: DataFrame) -> Data
 def dealer_city_requests(captures: DataFrame, sources: DataFrame,
                          template: str = R.DEALER_CITY_URL) -> DataFrame:
     """One city-list POST per state option of captured dealer drop-downs."""
-    states = R.captures_of(captures, sources, "dealer_api", "states")
+    states = R.captures_of(captures, sources, "dealer_api", "states", select_latest=False)
     opts = X.extract_select_options(states, sources).join(states.select("response_id", "source", "domain"), "response_id")
     form = F.create_map(F.lit("stateCode"), F.col("value"))
     ctx = F.create_map(F.lit("state"), F.col("label"))
@@ -63,12 +63,12 @@ def dealer_city_requests(captures: DataFrame, sources: DataFrame,
 
 
 def children(captured: DataFrame, issued: DataFrame, sources: DataFrame) -> DataFrame:
-    """Requests that follow from the captures of one level."""
+    """Requests that follow from the captures of one level (already one per request)."""
     parts = [
-        R.build_city_requests(captured, sources),
-        R.build_branch_requests(captured, issued, sources),
+        R.build_city_requests(captured, sources, select_latest=False),
+        R.build_branch_requests(captured, issued, sources, select_latest=False),
         dealer_city_requests(captured, sources),
-        R.build_dealer_requests(captured, issued, sources),
+        R.build_dealer_requests(captured, issued, sources, select_latest=False),
     ]
     out = parts[0]
     for p in parts[1:]:
