@@ -37,18 +37,23 @@ def seed_level(sources: DataFrame, issued: DataFrame, latest: DataFrame) -> Data
     """Requests that start at one of their source's seeds.
 
     These are the issued requests whose URL, without query and fragment,
-    equals a seed URL of the same source and method, plus captured responses
-    at a seed URL that have no issued request row (their request is rebuilt
-    from the seed's method and the captured URL and key).
+    equals a seed URL of the same source and method; the issued requests
+    whose response was captured at a seed URL (a locator page answered for
+    an API request, as a redirect would); and captured responses at a seed
+    URL that have no issued request row (their request is rebuilt from the
+    seed's method and the captured URL and key).  Repeats are removed when
+    the level is deduplicated.
     """
     seeds = R.build_seed_requests(sources).select("source", "method", F.col("url").alias("_seed"))
     base = F.regexp_replace(C.drop_fragment("url"), r"\?.*$", "")
     from_issued = issued.withColumn("_seed", base).join(seeds, ["source", "method", "_seed"], "left_semi")
+    at_seed = latest.withColumn("_seed", base).join(seeds.select("source", "_seed").distinct(), ["source", "_seed"], "left_semi")
+    answered = issued.join(at_seed.select("source", "request_key"), ["source", "request_key"], "left_semi")
     caps = latest.withColumn("_seed", base).join(issued.select("source", "request_key"), ["source", "request_key"], "left_anti")
     from_caps = caps.join(seeds, ["source", "_seed"]).select(
         "source", "stage", "method", "url", R.null_map().alias("form"), R.null_map().alias("context"), "request_key"
     )
-    return from_issued.select(*REQUEST_COLUMNS).unionByName(from_caps)
+    return from_issued.select(*REQUEST_COLUMNS).unionByName(answered.select(*REQUEST_COLUMNS)).unionByName(from_caps)
 
 
 def dealer_city_requests(captures: DataFrame, sources: DataFrame,
