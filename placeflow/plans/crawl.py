@@ -1,7 +1,9 @@
 """Replaying a crawl level by level against captured responses.
 
 Level 0 holds the issued requests that start at a declared seed (same source
-and method, URL equal to the seed once query and fragment are dropped).  Each
+and method, URL equal to the seed once query and fragment are dropped, or a
+response captured at the seed URL, as when a locator page answers an API
+request).  Each
 later level is derived from the captures of the level before with the fan-out
 operators: bank state lists give city requests, bank city lists give branch
 requests, the dealer state drop-down gives city-list requests and dealer city
