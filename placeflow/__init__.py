@@ -15,6 +15,9 @@ bounds.  Sub-packages:
 * ``plans``     - end-to-end jobs composed from operators (one per page layout,
   reports, the crawl replay).
 * ``streaming`` - Structured Streaming versions of dedup and ingest.
+
+Many jobs have a ``<job>.sql`` file beside their code that states the same
+result as a DuckDB query over the input tables; the tests compare the two.
 """
 
 __all__ = ["__version__"]
