@@ -13,11 +13,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeflow.llm.blocks import between_blocks, compared, in_blocks, reached_from
 from placeflow.llm.components import components
 from placeflow.llm.staging import row_key, stage
 from placeflow.llm.words import WordHashes, mix, shingles
@@ -30,6 +32,8 @@ RESEMBLANCE = 0.8
 _FIRST_RANK = -6
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _TEXTS_AT_ONCE = 128
+#: Texts compared with as many others at once, and the shingles looked at together.
+BLOCK, _COLUMNS = 1024, 8192
 
 
 def _uniform(values: np.ndarray) -> np.ndarray:
@@ -128,6 +132,25 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(shared >= RESEMBLANCE * both).select("a", "b")
 
 
+def _link(group: pd.DataFrame) -> pd.DataFrame:
+    """Nodes of two blocks whose shingles resemble another's, each with a node that such links reach."""
+    sizes = group["shingles"].map(len).to_numpy()
+    owner = np.repeat(np.arange(len(group)), sizes)
+    _, shingle, holders = np.unique(np.concatenate(group["shingles"].to_list()), return_inverse=True, return_counts=True)
+    common = np.flatnonzero(holders[shingle] > 1)
+    owner, shingle = owner[common], np.unique(shingle[common], return_inverse=True)[1]
+    shared = np.zeros((len(group),) * 2, np.float32)
+    for at in range(0, shingle.max(initial=-1) + 1, _COLUMNS):
+        here = (shingle >= at) & (shingle < at + _COLUMNS)
+        holds = np.zeros((len(group), min(_COLUMNS, shingle.max() + 1 - at)), np.float32)
+        holds[owner[here], shingle[here] - at] = 1
+        shared += holds @ holds.T
+    near = (shared >= RESEMBLANCE * (sizes[:, None] + sizes[None, :] - shared)) & between_blocks(group)
+    root, nodes = reached_from(near), group["node"].to_numpy()
+    found = root != np.arange(len(group))
+    return pd.DataFrame({"node": nodes[found], "root": nodes[root[found]]})
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, class_id, class_size, kept.
 
@@ -137,10 +160,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     it repeats).  Texts without words, null ones included, stand alone.
 
     Equal sets of shingles are one node from the start.  Within a bucket every
-    node is first compared with one centre; after that, only nodes that are
-    not yet connected with the bucket's main component are compared with the
-    others.  So a bucket with very many near copies costs about one comparison
-    each, and no link between two components is left out.
+    node is first compared with one centre; after that, nodes that are not yet
+    connected with the bucket's main component are compared with all others, in
+    blocks.  So a bucket of very many copies costs about one comparison each,
+    and no link between two components is left out.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -151,7 +174,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.first("bands").alias("bands"))
     members = nodes.select("set_key", "row_key", "n", F.explode("bands").alias("band"))
     centres = members.groupBy("band").agg(F.min(F.struct("set_key", "n", "row_key")).alias("centre"), F.count("*").alias("size")).where("size > 1")
-    members = stage(members.join(centres, "band").select("band", "set_key", "row_key", "n", "centre"), "buckets")
+    members = stage(members.join(centres, "band").select("band", "set_key", "row_key", "n", "centre", "size"), "buckets")
 
     wanted = members.select("set_key", "row_key").distinct()
     sets = stage(keyed.join(wanted, "row_key").dropDuplicates(["row_key"]).select("set_key", shingle(F.col("text").cast("binary")).alias("shingles")), "shingles")
@@ -162,18 +185,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     roots = components(links)
 
     part = F.coalesce("root", "set_key")
-    placed = members.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select("band", "set_key", "n", part.alias("part"))
+    placed = members.where("size > 2").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+        F.col("band").alias("bucket"), F.col("set_key").alias("node"), part.alias("part"))
     placed = stage(placed, "placed")
-    sizes = placed.groupBy("band", "part").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("band").agg(F.max(F.struct("size", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = placed.join(main, "band").select("band", "set_key", "n", "part", (F.col("part") == F.col("main.part")).alias("in_main"))
-    left, right = mixed.where("not in_main").alias("l"), mixed.alias("r")
-    apart = (F.col("l.part") != F.col("r.part")) & (F.least("l.n", "r.n") >= RESEMBLANCE * F.greatest("l.n", "r.n"))
-    more = left.join(right, (F.col("l.band") == F.col("r.band")) & apart).select(
-        F.greatest("l.set_key", "r.set_key").alias("a"), F.least("l.set_key", "r.set_key").alias("b")).distinct()
-    missed = stage(_alike(more.join(tried, ["a", "b"], "left_anti"), sets), "links")
-    if missed.count():
-        roots = components(links.unionByName(missed))
+    sizes = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
+    apart = in_blocks(placed.join(main, "bucket"), BLOCK, F.col("part") != F.col("main.part")).drop("part", "main")
+    apart = apart.join(sets.withColumnRenamed("set_key", "node"), "node")
+    missed = stage(compared(apart, _link, "node long, root long"), "links")
+    roots = components(links.toDF("node", "root").unionByName(missed))
 
     found = signed.select("doc_id", "set_key").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select("doc_id", part.alias("part"))
     found = stage(found, "classes")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeflow.llm.blocks import between_blocks, compared, in_blocks, reached_from
 from placeflow.llm.components import components
 from placeflow.llm.staging import stage
 from placeflow.llm.words import mix
@@ -58,52 +59,19 @@ def _link(group: pd.DataFrame) -> pd.DataFrame:
     """Links within a block, or between two: per node the linked vectors, and a node it connects to."""
     vectors = np.stack(group["embedding"]).astype(float)
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
-    near = vectors @ vectors.T >= COSINE
-    first, second, block = group["block_a"].iat[0], group["block_b"].iat[0], group["block"].to_numpy()
-    if first != second:
-        near &= block[:, None] != block[None, :]
+    near = (vectors @ vectors.T >= COSINE) & between_blocks(group)
     a, b = np.nonzero(np.triu(near, 1))
-    counted_a, counted_b, codes = a, b, np.stack(group["codes"])
+    root, codes = reached_from(near), np.stack(group["codes"])
     for earlier in range(group["table_no"].iat[0]):  # a pair counts in the first table where it meets
-        new = codes[counted_a, earlier] != codes[counted_b, earlier]
-        counted_a, counted_b = counted_a[new], counted_b[new]
+        new = codes[a, earlier] != codes[b, earlier]
+        a, b = a[new], b[new]
     copies, n = group["copies"].to_numpy(), len(group)
-    links = np.bincount(counted_a, copies[counted_b], n) + np.bincount(counted_b, copies[counted_a], n)
-    root, open_rows = np.arange(n), np.ones(n, bool)
-    for i in np.unique(a):
-        reached = np.zeros(n, bool)
-        edge = np.array([i]) if open_rows[i] else np.empty(0, int)
-        while len(edge):
-            reached[edge] = True
-            edge = np.flatnonzero((near[edge].any(0)) & ~reached)
-        open_rows &= ~reached
-        root[reached] = i
+    links = np.bincount(a, copies[b], n) + np.bincount(b, copies[a], n)
     nodes = group["node"].to_numpy()
     found = (links > 0) | (root != np.arange(n))
     return pd.DataFrame({"node": nodes[found], "links": links[found].astype(np.int64), "root": nodes[root[found]]})
 
 
-def _link_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Apply ``_link`` to each run of rows with the same bucket and blocks; rows come sorted by them."""
-    rest = None
-    keys = ["bucket", "block_a", "block_b"]
-
-    def complete(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        edges = np.flatnonzero((rows[keys].to_numpy()[1:] != rows[keys].to_numpy()[:-1]).any(1)) + 1
-        found = [_link(rows.iloc[a:b]) for a, b in zip([0, *edges], [*edges, len(rows)]) if b - a > 1]
-        if found:
-            yield pd.concat(found, ignore_index=True)
-
-    for batch in batches:
-        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        last = (rows[keys] == rows[keys].iloc[-1]).all(axis=1).to_numpy()
-        rest = rows[last].reset_index(drop=True)
-        if not last.all():
-            yield from complete(rows[~last].reset_index(drop=True))
-    if rest is not None:
-        yield from complete(rest)
-
-
 def link_vectors(vectors: DataFrame) -> DataFrame:
     """One row per row of ``vectors`` (vec_id, embedding, label): vec_id, n_links, component_id, kept.
 
@@ -130,14 +98,8 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
 
     buckets = nodes.select("node", F.xxhash64("label", F.size("embedding")).alias("kind"), F.posexplode("codes").alias("table_no", "code"))
     buckets = buckets.select("node", "table_no", F.xxhash64("kind", "table_no", "code").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    placed = buckets.join(shared, "bucket").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("node", "table_no", "bucket", "block", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"))
-    keys = ["bucket", "block_a", "block_b"]
-    compared = placed.join(nodes.select("node", "embedding", "codes", "copies"), "node").repartition(*keys).sortWithinPartitions(*keys)
-    links = stage(compared.mapInPandas(_link_groups, "node long, links long, root long"), "links")
+    placed = in_blocks(buckets, BLOCK).join(nodes.select("node", "embedding", "codes", "copies"), "node")
+    links = stage(compared(placed, _link, "node long, links long, root long"), "links")
 
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     roots = components(links.select("node", "root")).withColumnRenamed("root", "part")
