@@ -70,19 +70,23 @@ def log_weight(df: DataFrame, text: str, ratios: np.ndarray) -> Column:
     return weigh(F.col(text).cast("binary"))
 
 
-def resample(docs: DataFrame, keep: float | None = None, seed: int = 5) -> DataFrame:
+def resample(docs: DataFrame, labels: DataFrame, keep: float | None = None, labelled_rows: int = 200_000, seed: int = 5) -> DataFrame:
     """Per row of ``docs``: doc_id, log_weight, sample_key and selected.
 
-    ``docs`` has doc_id, text and wanted (true for texts of the wanted kind,
-    false for others, null where it isn't known).  The sample holds the share
-    ``keep`` of all documents, or by default the share of wanted texts among
-    those where it is known.  Noise depends on seed and doc_id only, so reruns
+    ``docs`` has doc_id and text, ``labels`` doc_id and wanted (whether the text
+    is of the wanted kind; false if rows disagree).  The wanted model learns
+    from ``labelled_rows`` labels at most, drawn by a hash of doc_id, so that
+    they are sent to the texts and no text moves; the general model counts all
+    texts.  The sample holds the share ``keep`` of all documents, or by default
+    the share of wanted ones among the labels.  Noise depends on seed and doc_id only, so reruns
     agree and a repeated row is selected as often as it stands there.  Null and
     empty texts have weight 0 (log) and take part like others.
     """
-    ratios = log_ratios(docs)
+    known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("wanted").alias("wanted"))
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
+    ratios = log_ratios(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left"))
     if keep is None:
-        keep = docs.agg(F.avg(F.col("wanted").cast("double"))).first()[0] or 0.0
+        keep = known.agg(F.avg(F.col("wanted").cast("double"))).first()[0] or 0.0
     chance = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     scored = stage(docs.select("doc_id", log_weight(docs, "text", ratios).alias("log_weight")), "weights")
     scored = scored.withColumn("sample_key", F.col("log_weight") - F.log(-F.log(chance)))

@@ -85,6 +85,5 @@ def encode_documents(spark: SparkSession, folder: str, model_file: str | None =
 
 def sample_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance weight towards good and harmless texts, and whether the sample holds it."""
-    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("wanted"))
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return resample(docs.join(labels, "doc_id", "left"))
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "labels").select("doc_id", good.alias("wanted")))
