@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from placeflow.session import ship_package
 
 SPACE = "▁"
+#: Letters of any script.
+_LETTER = r"[^\W\d_²³¹¼-¾]"
 #: Words and pairs of pieces a task remembers before it starts afresh; bounds its memory.
 REMEMBERED = 400_000
 
@@ -53,8 +55,10 @@ class PieceModel:
         self.starts = {piece[:n]: -1 for piece in self.pieces for n in range(1, len(piece))} | self.pieces
         self.by_rank = all(self.score[i] == int(self.score[i]) for i in self.pieces.values())
         self.unknown_score = min(self.score) - 10.0
-        # Where no piece goes on after a space mark, every word's start is a boundary of all paths.
+        # Where no piece goes on after what ends a word, every word's start and end is a boundary of all paths.
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
+        ends_apart = not any(re.search(f"{_LETTER}(?!{_LETTER})[^{SPACE}]", piece) for piece in self.pieces)
+        self.words = re.compile((f"{SPACE}*{_LETTER}+|" if ends_apart else "") + f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self._follows: dict[int, bool] = {}
         self._words: dict[str, tuple[int, ...]] = {}
 
@@ -70,7 +74,7 @@ class PieceModel:
 
     def _may_follow(self, pair: int) -> bool:
         """Whether the pieces (last + 1) * 2^32 + next stay apart when merged by rank; last is -1 at the start."""
-        if len(self._follows) > REMEMBERED:
+        if len(self._follows) > 2 * REMEMBERED:
             self._follows.clear()
         last, piece = (pair >> 32) - 1, pair & 0xFFFFFFFF
         parts = [self.text[i] for i in (last, piece) if i >= 0]
@@ -111,6 +115,8 @@ class PieceModel:
             if at + 1 == size or at + 1 - done >= check:
                 common = self._common_boundary(before, at)
                 yield from self._between(last, before, done, common, characters)
+                if common == size:
+                    return
                 last, before, scores = ({end: x for end, x in known.items() if end >= common} for known in (last, before, scores))
                 check = 4 * self.longest if common > done else check * 2
                 done = common
@@ -138,7 +144,7 @@ class PieceModel:
         if not self.by_word:
             return list(self.search(normal))
         known, ids = self._words, []
-        for word in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", normal):
+        for word in self.words.findall(normal):
             found = known.get(word)
             if found is None:
                 if len(known) > REMEMBERED:
