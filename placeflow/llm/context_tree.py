@@ -21,17 +21,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.llm.staging import nth_largest, row_key, stage
-from placeflow.llm.words import WordHashes, mix
+from placeflow.llm.words import mix, word_hashes
 from placeflow.session import ship_package
 
 #: Bytes of context.  Up to 6 fit into a gram's 64 bits.
 DEPTH = 5
 #: Entries of the table that every task holds: 16 bytes each, and an index of 16 to 32 more.
-HELD = 2_000_000
+HELD = 1_000_000
 _PENDING = 2_000_000
 
 
@@ -72,7 +73,7 @@ class _Counter:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes, counter = WordHashes(), _Counter()
+    hashes, counter = word_hashes(), _Counter()
     for batch in batches:
         for text, learn in zip(batch["text"], batch["learn"]):
             counter.add(grams_of(text), int(learn))
@@ -212,11 +213,12 @@ class PriceTable:
         return np.delete(self.prices[at], wrong[missing]), ids[wrong[missing]]
 
 
-def _held(prices: DataFrame) -> PriceTable:
-    """The most frequent entries, HELD at most."""
+def _held(prices: DataFrame) -> Broadcast:
+    """The most frequent entries, HELD at most, sent to all executors."""
     limit = nth_largest(prices.select(F.col("n").cast("double").alias("n")), "n", HELD + 1)
     rows = (prices if limit is None else prices.where(F.col("n") > limit)).select("id", "price", "n").toPandas()
-    return PriceTable(*[rows[c].to_numpy(kind) for c, kind in (("id", np.int64), ("price", float), ("n", np.int64))])
+    table = PriceTable(*[rows[c].to_numpy(kind) for c, kind in (("id", np.int64), ("price", float), ("n", np.int64))])
+    return prices.sparkSession.sparkContext.broadcast(table)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -246,12 +248,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     word_prices = counts.where("id < 0").select("id", "n", F.log10(F.col("n") + 1.0).alias("price"))
     gram_prices = stage(price_grams(counts.where("id >= 0")), "prices")
-    tables = spark.sparkContext.broadcast((_held(word_prices), _held(gram_prices)))
+    held_words, held_grams = _held(word_prices), _held(gram_prices)
 
     @F.arrow_udf("words long, known long, word_price double, gram_price double, bytes long, others array<long>")
     def look_up(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        word_table, gram_table = tables.value
-        hashes = WordHashes()
+        word_table, gram_table = held_words.value, held_grams.value
+        hashes = word_hashes()
         for batch in texts:
             columns = [[] for _ in range(6)]
             for text in batch.to_pylist():

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from placeflow.llm.blocks import between_blocks, compared, in_blocks, reached_from
 from placeflow.llm.components import components
 from placeflow.llm.staging import row_key, stage
-from placeflow.llm.words import WordHashes, mix, shingles
+from placeflow.llm.words import mix, shingles, word_hashes
 from placeflow.session import ship_package
 
 #: 24 bands of 5 coordinates miss a pair of resemblance 0.8 once in 10,000.
@@ -103,7 +103,7 @@ def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
 
 
 def _sign(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    hashes = WordHashes()
+    hashes = word_hashes()
     for batch in texts:
         keys, sizes, bands = [], [], []
         for at in range(0, len(batch), _TEXTS_AT_ONCE):
@@ -118,7 +118,7 @@ def _sign(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _shingle(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    hashes = WordHashes()
+    hashes = word_hashes()
     for batch in texts:
         yield pa.array([shingles(hashes.of(t)).view(np.int64) for t in batch.to_pylist()], pa.list_(pa.int64()))
 

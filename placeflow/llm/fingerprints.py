@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.llm.words import WordHashes, shingles
+from placeflow.llm.words import shingles, word_hashes
 from placeflow.session import ship_package
 
 SIZE = 256
@@ -73,7 +73,7 @@ def fingerprint(df: DataFrame, text: str) -> Column:
 
     @F.pandas_udf("string")
     def make(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = WordHashes()
+        hashes = word_hashes()
         for batch in texts:
             yield pd.Series([encode_sketch(sketch(hashes.of(t))) for t in batch], dtype=object)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.llm.staging import nth_largest, stage
-from placeflow.llm.words import WordHashes, mix
+from placeflow.llm.words import mix, word_hashes
 from placeflow.session import ship_package
 
 BUCKETS = 1 << 16
@@ -30,7 +30,7 @@ def ngram_buckets(hashes: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes, totals = WordHashes(), np.zeros((2, BUCKETS), np.int64)
+    hashes, totals = word_hashes(), np.zeros((2, BUCKETS), np.int64)
     for batch in batches:
         for wanted, text in zip(batch["wanted"], batch["text"]):
             counts = np.bincount(ngram_buckets(hashes.of(text)), minlength=BUCKETS)
@@ -63,7 +63,7 @@ def log_weight(df: DataFrame, text: str, ratios: np.ndarray) -> Column:
 
     @F.pandas_udf("double")
     def weigh(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = WordHashes()
+        hashes = word_hashes()
         for batch in texts:
             yield pd.Series([float(shared.value[ngram_buckets(hashes.of(t))].sum()) for t in batch], dtype=float)
 

@@ -5,17 +5,19 @@ A word is a run of bytes without ASCII white space, with A-Z lower-cased.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import xxhash
 
-#: Words a task remembers the hash of before it starts afresh; bounds its memory.
+#: Words a Python worker remembers the hash of before it starts afresh; bounds its memory.
 REMEMBERED_WORDS = 500_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordHashes(dict):
-    """Word to 64-bit hash, remembered per task."""
+    """Word to 64-bit hash, remembered."""
 
     def __missing__(self, word: bytes) -> int:
         value = self[word] = xxhash.xxh3_64_intdigest(word)
@@ -29,6 +31,12 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+@cache
+def word_hashes() -> WordHashes:
+    """The one table of word hashes that all tasks and columns of a Python worker share."""
+    return WordHashes()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that all bits depend on all others (the splitmix64 finaliser)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
