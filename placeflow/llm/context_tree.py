@@ -166,7 +166,7 @@ def price_grams(counts: DataFrame) -> DataFrame:
     # At most 256 x 255 decisions have a context of one byte.
     one = F.col("node").bitwiseAND(F.lit(0xFFFF))
     tops = parts.where("node is not null").groupBy(one.alias("node")).agg(*[F.sum(c).alias(c) for c in ("log_weighted", "zeros", "ones")])
-    tops = tops.orderBy("node").toPandas()
+    tops = tops.orderBy("node").toArrow().to_pandas()
     first = Level(*[tops[c].to_numpy() for c in ("node", "zeros", "ones", "log_weighted")])
     nodes, place = np.unique(first.nodes & 255, return_inverse=True)
     root = Level(nodes, *[np.bincount(place, x, len(nodes)) for x in (first.zeros, first.ones, first.log_weighted)])
@@ -216,7 +216,7 @@ class PriceTable:
 def _held(prices: DataFrame) -> Broadcast:
     """The most frequent entries, HELD at most, sent to all executors."""
     limit = nth_largest(prices.select(F.col("n").cast("double").alias("n")), "n", HELD + 1)
-    rows = (prices if limit is None else prices.where(F.col("n") > limit)).select("id", "price", "n").toPandas()
+    rows = (prices if limit is None else prices.where(F.col("n") > limit)).select("id", "price", "n").toArrow().to_pandas()
     table = PriceTable(*[rows[c].to_numpy(kind) for c, kind in (("id", np.int64), ("price", float), ("n", np.int64))])
     return prices.sparkSession.sparkContext.broadcast(table)
 

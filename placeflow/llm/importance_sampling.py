@@ -49,7 +49,7 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
     ship_package(docs.sparkSession)
     rows = docs.select(F.col("text").cast("binary").alias("text"), F.coalesce("wanted", F.lit(False)).alias("wanted"))
     counts = rows.mapInPandas(_count, "bucket int, n_all long, n_wanted long").groupBy("bucket").agg(
-        F.sum("n_all").alias("n_all"), F.sum("n_wanted").alias("n_wanted")).toPandas()
+        F.sum("n_all").alias("n_all"), F.sum("n_wanted").alias("n_wanted")).toArrow().to_pandas()
     table = np.full((2, BUCKETS), 0.5)
     table[:, counts["bucket"]] += counts[["n_wanted", "n_all"]].to_numpy().T
     wanted, everything = np.log(table / table.sum(1, keepdims=True))

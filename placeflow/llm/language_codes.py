@@ -101,7 +101,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     """
     ship_package(labelled.sparkSession)
     known = labelled.where("lang is not null and text is not null").select("lang", F.lower("text").cast("binary").alias("text"))
-    counts = known.mapInPandas(_count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = known.mapInPandas(_count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     languages = sorted(counts["lang"].unique())
     table = np.zeros((len(languages), BUCKETS))
     table[np.searchsorted(languages, counts["lang"].to_numpy(str)) if languages else [], counts["bucket"]] = counts["n"]
