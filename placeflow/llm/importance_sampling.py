@@ -44,16 +44,19 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def log_ratios(docs: DataFrame) -> np.ndarray:
     """Log of wanted over general frequency, per bucket; counted over all rows of (text, wanted).
 
-    Half a count is added to each bucket.  At most BUCKETS rows come back.
+    The wanted model starts from the general one: half a count is added both to
+    what a bucket has and to what it would have if wanted texts were like all
+    texts, so buckets that are too rare to tell weigh nothing.  At most BUCKETS
+    rows come back.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col("text").cast("binary").alias("text"), F.coalesce("wanted", F.lit(False)).alias("wanted"))
     counts = rows.mapInPandas(_count, "bucket int, n_all long, n_wanted long").groupBy("bucket").agg(
         F.sum("n_all").alias("n_all"), F.sum("n_wanted").alias("n_wanted")).toArrow().to_pandas()
-    table = np.full((2, BUCKETS), 0.5)
-    table[:, counts["bucket"]] += counts[["n_wanted", "n_all"]].to_numpy().T
-    wanted, everything = np.log(table / table.sum(1, keepdims=True))
-    return wanted - everything
+    ratios = np.zeros(BUCKETS)
+    expected = counts["n_all"] * (counts["n_wanted"].sum() / max(counts["n_all"].sum(), 1))
+    ratios[counts["bucket"]] = np.log((counts["n_wanted"] + 0.5) / (expected + 0.5))
+    return ratios
 
 
 def log_weight(df: DataFrame, text: str, ratios: np.ndarray) -> Column:

@@ -26,13 +26,14 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeflow.llm.words import word_hashes
 from placeflow.session import ship_package
 
 SPACE = "▁"
 #: Letters of any script.
 _LETTER = r"[^\W\d_²³¹¼-¾]"
 #: Words and pairs of pieces a task remembers before it starts afresh; bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 class PieceModel:
@@ -162,7 +163,11 @@ class PieceModel:
 
 @lru_cache(maxsize=1)
 def _loaded(model: bytes) -> PieceModel:
-    """The model a Python worker uses for one task after another, with the words it remembers."""
+    """The model a Python worker uses for one task after another, with the words it remembers.
+
+    Word hashes left by earlier tasks make room for them.
+    """
+    word_hashes().clear()
     return PieceModel(model)
 
 
