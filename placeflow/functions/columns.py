@@ -54,9 +54,14 @@ def is_blank(c: str | Column) -> Column:
     return F.coalesce(F.length(utrim(c)) == 0, F.lit(True))
 
 
+def words_only(c: str | Column) -> Column:
+    """Words as they are written: punctuation becomes space, white space collapses."""
+    return collapse_ws(F.regexp_replace(col(c), _NOT_WORD, " "))
+
+
 def word_form(c: str | Column) -> Column:
     """Lower-case words: punctuation becomes space, white space collapses."""
-    return collapse_ws(F.regexp_replace(F.lower(col(c)), _NOT_WORD, " "))
+    return words_only(F.lower(col(c)))
 
 
 def strip_tags(c: str | Column) -> Column:
@@ -206,7 +211,7 @@ def _py_quote(s: Column) -> Column:
 def form_signature(form: str | Column) -> Column:
     """Canonical text of a form: its entries sorted by name, as a list of pairs."""
     entries = F.array_sort(F.coalesce(F.map_entries(col(form)), F.array().cast("array<struct<key:string,value:string>>")))
-    pairs = F.transform(entries, lambda e: F.concat(F.lit("("), _py_quote(e["key"]), F.lit(", "), _py_quote(e["value"]), F.lit(")")))
+    pairs = F.transform(entries, lambda e: F.concat(F.lit("("), _py_quote(e["key"]), F.lit(", "), F.coalesce(_py_quote(e["value"]), F.lit("None")), F.lit(")")))
     return F.concat(F.lit("["), F.array_join(pairs, ", "), F.lit("]"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 200_000
 
 
-_CHECKED: dict[tuple[int, int], bool] = {}
+_CHECKED: WeakKeyDictionary[DataFrame, dict[int, bool]] = WeakKeyDictionary()
 
 
 def small(df: DataFrame, max_rows: int = BROADCAST_ROWS, rows_of: DataFrame | None = None) -> DataFrame:
@@ -22,14 +24,12 @@ def small(df: DataFrame, max_rows: int = BROADCAST_ROWS, rows_of: DataFrame | No
     matter how large the table turns out to be.  ``rows_of`` names the table
     that bounds ``df``: a lookup that is a filter, a projection or a per-key
     aggregate of one table has at most as many rows as that table, so the
-    check runs on the table instead.  Results are remembered per plan
-    (``semanticHash``), so each lookup table is counted once per session
-    however many jobs and joins use lookups derived from it.
+    check runs on the table instead.  The answer holds for as long as that
+    DataFrame is in use, so one run counts each lookup table once, and the next
+    run, which reads it anew, counts it again.
     """
     basis = df if rows_of is None else rows_of
-    key = (basis.semanticHash(), max_rows)
-    fits = _CHECKED.get(key)
-    if fits is None:
-        fits = basis.limit(max_rows + 1).count() <= max_rows
-        _CHECKED[key] = fits
-    return F.broadcast(df) if fits else df
+    known = _CHECKED.setdefault(basis, {})
+    if max_rows not in known:
+        known[max_rows] = basis.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if known[max_rows] else df

@@ -59,9 +59,9 @@ def check_item_counts(places: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def require_counts(report: DataFrame) -> DataFrame:
     """Fail when any source of a ``check_item_counts`` report failed; else return it."""
-    failed = [r["source"] for r in report.where(~F.col("passed")).select("source").limit(50).collect()]
+    failed, first = report.where(~F.col("passed")).agg(F.count("*"), F.min("source")).first()
     if failed:
-        raise QualityCheckFailed(f"record counts out of bounds for: {sorted(failed)}")
+        raise QualityCheckFailed(f"record counts out of bounds for {failed} sources, {first} the first; the report lists all")
     return report
 
 

@@ -17,6 +17,8 @@ written to the shared folder, which keeps the plan of the next level short.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,6 @@ from placeflow.schema import REQUEST_COLUMNS
 from placeflow.session import new_run_dir
 
 MATCH = ["source", "method", "_match_url", "form_signature"]
-MAX_LEVELS = 16  # a guard against a cyclic link structure, far above any locator's depth
 
 
 def _match_keys(requests: DataFrame) -> DataFrame:
@@ -107,7 +108,8 @@ def crawl_to_fixpoint(spark: SparkSession, sources: DataFrame, captures: DataFra
     keys = spark.read.parquet(f"{run}/issued")
     level = seed_level(sources, issued, latest)
     reached_path = None
-    for n in range(MAX_LEVELS):
+    # Requests reached before are left out, so links in a circle end too.
+    for n in count():
         permitted = R.filter_robots(R.filter_allowed_domains(level, sources), rules)
         resolved = resolve_level(R.dedup_requests(permitted), keys, latest)
         if reached_path is not None:

@@ -73,7 +73,8 @@ def stage_latest(spark: SparkSession, inp: Inputs, path: str, layouts: list[str]
     """
     tagged = X.of_layout(inp.captures, inp.sources, layouts or LAYOUTS)
     latest_captures(tagged).hint("rebalance", "layout").write.mode("overwrite").partitionBy("layout").parquet(path)
-    staged = spark.read.parquet(path)
+    # The schema is given, as a layout without captures leaves no files to read it from.
+    staged = spark.read.schema(tagged.schema).parquet(path)
     return Inputs(inp.captures, inp.sources, inp.countries, inp.requests, latest=staged, _lookups=inp._lookups)
 
 
@@ -209,7 +210,7 @@ def phones_in_fragments(fragments: Column) -> Column:
 def jeweller_places(raw: DataFrame, inp: Inputs) -> DataFrame:
     rows = with_consts(raw, inp)
     joined = F.array_join(F.filter(F.transform(F.col("fragments"), C.utrim), lambda f: F.length(f) > 0), " ")
-    addr = C.null_if_empty(C.word_form(joined))
+    addr = C.null_if_empty(C.words_only(joined))
     pc = K.six_digit_postcode(addr)
     lat, lon = K.coordinates("jeweller_tree", latitude=F.col("lat"), longitude=F.col("lng"))
     mapping = {
@@ -245,7 +246,8 @@ def shoe_places(raw: DataFrame, inp: Inputs) -> DataFrame:
         "phone": C.non_empty(F.array(_field("phone_no"))),
         "opening_hours": hours,
     }
-    checks = {"lat": lat.isNull(), "lon": lon.isNull(), "postcode": pc.isNull(), "opening_hours": hours.isNull()}
+    checks = {"lat": lat.isNull(), "lon": lon.isNull(), "postcode": pc.isNull(), "opening_hours": hours.isNull(),
+              "addr_full": desc.isNull(), "street": street.isNull()}
     return finish(rows, inp, "shoe_feed", mapping, checks)
 
 
@@ -339,25 +341,26 @@ DERIVE = {
 LAYOUTS = list(DERIVE)
 
 
-def parse_html_pages(spark: SparkSession, inp: Inputs, path: str, layouts: list[str] | None = None) -> str:
+def parse_html_pages(spark: SparkSession, inp: Inputs, path: str, layouts: list[str] | None = None) -> DataFrame:
     """Parse the staged latest captures of every HTML layout in one pass.
 
     The raw records (and unreadable-page markers) are written under ``path``
     partitioned by layout, so each layout job reads only its own records.
-    Returns ``path``.
+    Returns them read back, with their schema given, as there may be no page.
     """
     wanted = [lay for lay in (layouts or LAYOUTS) if lay in HTML_LAYOUTS]
     caps = spread(inp.latest.where(F.col("layout").isin(wanted)))
     readers = {lay: HTML_LAYOUTS[lay] for lay in wanted}
-    X.read_pages_by_layout(caps, readers).write.mode("overwrite").partitionBy("layout").parquet(path)
-    return path
+    pages = X.read_pages_by_layout(caps, readers)
+    pages.write.mode("overwrite").partitionBy("layout").parquet(path)
+    return spark.read.schema(pages.schema).parquet(path)
 
 
 def extract_layout(spark: SparkSession, inp: Inputs, layout: str, stage_dir: str,
-                   parsed: str | None = None) -> tuple[DataFrame, DataFrame]:
+                   parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Raw records and unreadable captures of one layout's latest captures.
 
-    HTML records are staged as Parquet (under ``stage_dir``, or read from
+    HTML records are staged as Parquet (under ``stage_dir``, or taken from
     ``parsed`` when all layouts were parsed in one pass) so the Python pass
     runs once even though records and the quarantine both read it.
     """
@@ -365,10 +368,11 @@ def extract_layout(spark: SparkSession, inp: Inputs, layout: str, stage_dir: str
         caps = layout_captures(inp, layout)
         fields, reader = HTML_LAYOUTS[layout]
         if parsed is None:
-            _html(caps, fields, reader).write.mode("overwrite").parquet(f"{stage_dir}/raw")
-            staged = spread(spark.read.parquet(f"{stage_dir}/raw"))
+            pages = _html(caps, fields, reader)
+            pages.write.mode("overwrite").parquet(f"{stage_dir}/raw")
+            staged = spread(spark.read.schema(pages.schema).parquet(f"{stage_dir}/raw"))
         else:
-            mine = spark.read.parquet(parsed).where(F.col("layout") == layout)
+            mine = parsed.where(F.col("layout") == layout)
             staged = spread(mine.select("response_id", "source", "pos", *[f.name for f in fields]))
         meta = caps.select("response_id", "stage", "url", "request_key")
         bad = staged.where(F.col("pos") == X.UNREADABLE_POS).select("response_id", "source").join(meta, "response_id")
@@ -402,7 +406,7 @@ def ingest_layout(spark: SparkSession, inp: Inputs, layout: str, out_dir: str |
 
 
 def places_of_layout(spark: SparkSession, inp: Inputs, layout: str, stage_dir: str,
-                     parsed: str | None = None) -> DataFrame:
+                     parsed: DataFrame | None = None) -> DataFrame:
     """One layout's places as a lazy DataFrame (latest captures and raw HTML records staged under ``stage_dir``)."""
     if inp.latest is None:
         inp = stage_latest(spark, inp, f"{stage_dir}/latest", [layout])

@@ -60,14 +60,14 @@ def run_stream(spark: SparkSession, inp: Inputs, feed: str, sink: str, checkpoin
     query.awaitTermination()
 
 
-def stream_ingest(spark: SparkSession, inp: Inputs, waves: int = 2) -> DataFrame:
-    """Stream the captures in fetch-order waves, restarting between waves."""
+def stream_ingest(spark: SparkSession, inp: Inputs) -> DataFrame:
+    """Stream the captures in two fetch-order waves, restarting in between."""
     run = new_run_dir(spark, "stream-ingest")
     feed, sink, checkpoint, work = f"{run}/feed", f"{run}/sink", f"{run}/checkpoint", f"{run}/work"
     caps = inp.captures
     mid = caps.agg(F.percentile_approx("response_id", 0.5).alias("m")).first()["m"]
     early = F.col("response_id") <= F.lit(mid if mid is not None else 0)
-    for wave in (caps.where(early), caps.where(~early))[:waves]:
+    for wave in (caps.where(early), caps.where(~early)):
         wave.repartition(2).write.mode("append").parquet(feed)
         run_stream(spark, inp, feed, sink, checkpoint, work)
     return spark.read.parquet(sink).select(*PLACE_COLUMNS)

@@ -151,7 +151,7 @@ def test_hotel_and_jeweller(spark):
     (j,) = run(spark, "jeweller_tree", [tree])
     assert (j["name"], j["state"], j["city"], j["postcode"]) == ("Round North", "Kerala", "Thrissur", "680020")
     assert j["phone"] == ["04872000001"]
-    assert j["addr_full"] == "no 5 palace rd pin 680020 0487 2000001 0487 2000001"
+    assert j["addr_full"] == "No 5 Palace Rd PIN 680020 0487 2000001 0487 2000001"
 
 
 def test_fuel_tables(spark):
@@ -167,3 +167,8 @@ def test_fuel_tables(spark):
     assert (a["street"], a["city"], a["postcode"]) == ("Calle 60 100", "mérida", "97000")
     assert (a["lat"], a["lon"]) == (20.97, -89.62) and a["phone"] == ["18000000009"]
     assert (b["street"], b["city"], b["postcode"], b["lat"]) == (None, None, None, None)
+
+
+def test_layouts_without_captures_give_no_places(spark):
+    for layout in ("gas_table", "bank_api"):
+        assert list(run(spark, layout, [])) == []
