@@ -32,10 +32,10 @@ def test_small_checks_the_base_table_once(spark):
         keys = spark.range(1000).withColumn("source", F.concat(F.lit("s"), (F.col("id") % 3).cast("string")))
         keys.join(out, "source").explain()
     assert "BroadcastHashJoin" in plan.getvalue()
-    assert list(lookup._CHECKED) == [(base.semanticHash(), 10)]
+    assert len(lookup._CHECKED) == 1 and lookup._CHECKED[base] == {10: True}
     # A second lookup derived from the same table reuses the remembered check.
     lookup.small(base.select("n"), max_rows=10, rows_of=base)
-    assert len(lookup._CHECKED) == 1
+    assert len(lookup._CHECKED) == 1 and lookup._CHECKED[base] == {10: True}
     # Above the bound the side is left for a shuffle join.
     assert lookup.small(derived, max_rows=2, rows_of=base) is derived
 
