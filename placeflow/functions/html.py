@@ -28,9 +28,6 @@ _IMPLIED = {
     "p": ({"p"}, {"div", "td", "li", "body", "table", "section", "article"}),
 }
 
-# Elements whose end tag may be left out without making a page unreadable.
-_OPTIONAL_END = frozenset({"li", "td", "th", "tr", "option", "p", "html", "body", "head", "tbody", "thead"})
-
 
 class Element:
     __slots__ = ("tag", "attrs", "children", "parent")
@@ -142,9 +139,9 @@ class _TreeBuilder(HTMLParser):
 def parse_html(body: str | None) -> tuple[Element | None, bool]:
     """Parse ``body`` leniently; return the document and whether it is complete.
 
-    A page is incomplete (truncated) when it ends inside a tag or leaves an
-    element open whose end tag is required.  Unclosed ``<br>``, ``<p>``,
-    ``<li>`` and the like are read as browsers read them.
+    A page is incomplete (cut off) when it ends inside a tag, or inside a table
+    that neither its own end tag nor that of an enclosing element closes.
+    Other unclosed elements are read as browsers read them.
     """
     if body is None:
         return None, False
@@ -157,8 +154,7 @@ def parse_html(body: str | None) -> tuple[Element | None, bool]:
         return None, False
     complete = not leftover.strip() or "<" not in leftover
     node = b.cur
-    while complete and node is not None and node.parent is not None:
-        if node.tag not in _OPTIONAL_END:
-            complete = False
+    while complete and node is not None:
+        complete = node.tag != "table"
         node = node.parent
     return b.root, complete

@@ -62,35 +62,46 @@ def _table_rows(doc: Element, table_class: str | None, first_table: bool,
 
 
 def hotel_cards(body: str) -> list[tuple]:
-    """Cards ``(name, address, phone, data_link, data_location)``."""
+    """Cards ``(name, address, phone, data_link, data_location, address_link)``.
+
+    ``address`` is the whole address element's text, ``address_link`` that of its link.
+    """
     doc, complete = parse_html(body)
     if doc is None or not complete:
         return None
     out = []
     for card in doc.find_all(cls="hotel-list-item"):
         mapdata = card.find(cls="hotelemapdata")
+        address = card.find(cls="hotel-list-addess")
         out.append(
             (
                 _text_or_none(card.find(cls="hotel-list-name")),
-                _text_or_none(card.find(cls="hotel-list-addess")),
+                _text_or_none(address),
                 _text_or_none(card.find(cls="hotel-list-number")),
                 None if mapdata is None else mapdata.get("data-link"),
                 None if mapdata is None else mapdata.get("data-location"),
+                None if address is None else _text_or_none(address.find("a")),
             )
         )
     return out
 
 
-def _enclosing_item_label(el: Element, list_class: str) -> str | None:
-    """Text of the first link of the nearest ``li`` whose parent list has ``list_class``."""
+def _enclosing_item(el: Element, list_class: str) -> Element | None:
+    """The nearest ``li`` around ``el`` whose parent list has ``list_class``."""
     node = el.parent
     while node is not None:
         if node.tag == "li" and node.parent is not None and list_class in node.parent.classes():
-            return _text_or_none(node.find("a"))
+            return node
         node = node.parent
     return None
 
 
+def _enclosing_item_label(el: Element, list_class: str) -> str | None:
+    """Text of the first link of that item."""
+    item = _enclosing_item(el, list_class)
+    return None if item is None else _text_or_none(item.find("a"))
+
+
 def _state_label(el: Element) -> str | None:
     """Text of the first link of the ``li`` that holds the enclosing place list."""
     node = el.parent
@@ -105,26 +116,23 @@ def _state_label(el: Element) -> str | None:
 
 
 def store_tree(body: str) -> list[tuple]:
-    """Store links ``(state, zone, name, city, fragments, lat, lng, inner)`` of a nested menu."""
+    """Store links ``(state, zone, name, city, fragments, lat, lng)``: every link inside a store list's item."""
     doc, complete = parse_html(body)
     if doc is None or not complete:
         return None
-    out = []
-    for store_list in doc.find_all("ul", cls="storeList"):
-        for item in store_list.kids("li"):
-            for link in item.kids("a"):
-                out.append(
-                    (
-                        _state_label(link),
-                        _enclosing_item_label(link, "placeList"),
-                        _text_or_none(link.find("h6")),
-                        _text_or_none(link.find("b")),
-                        link.direct_texts(),
-                        link.get("data-lat"),
-                        link.get("data-lng"),
-                    )
-                )
-    return out
+    return [
+        (
+            _state_label(link),
+            _enclosing_item_label(link, "placeList"),
+            _text_or_none(link.find("h6")),
+            _text_or_none(link.find("b")),
+            link.direct_texts(),
+            link.get("data-lat"),
+            link.get("data-lng"),
+        )
+        for link in doc.find_all("a")
+        if _enclosing_item(link, "storeList") is not None
+    ]
 
 
 def select_options(body: str, select_id: str) -> list[tuple]:
@@ -138,6 +146,10 @@ def select_options(body: str, select_id: str) -> list[tuple]:
     return [(o.get("value"), o.text()) for o in sel.find_all("option")]
 
 
+# Column classes of store blocks; a block's class depends on how many share its line.
+STORE_BLOCKS = frozenset({"col", "col_2", "col_3", "col_4", "col_5", "col_6"})
+
+
 def section_nodes(body: str) -> list[tuple]:
     """Headings and store blocks ``(kind, heading, name, address, tel)`` in document order."""
     doc, complete = parse_html(body)
@@ -147,7 +159,7 @@ def section_nodes(body: str) -> list[tuple]:
     for el in doc.iter():
         if "division_header" in el.classes():
             out.append(("heading", el.text(), None, None, None))
-        elif el.tag == "div" and "col_4" in el.classes():
+        elif el.tag == "div" and not STORE_BLOCKS.isdisjoint(el.classes()):
             tel = None
             for a in el.find_all("a"):
                 href = a.get("href")

@@ -271,7 +271,7 @@ def raw_coordinates(layout: str, latitude: str | Column = "latitude", longitude:
         lat = C.col(latitude)
         return _pair_raw(F.split_part(lat, F.lit(","), F.lit(1)), F.split_part(lat, F.lit(","), F.lit(2)))
     if layout in ("jeweller_tree", "shoe_feed"):
-        return _pair_raw(C.col(latitude), C.col(longitude))
+        return C.plain_decimal(C.col(latitude)), C.plain_decimal(C.col(longitude))
     raise ValueError(f"no coordinate rule for layout {layout!r}")
 
 

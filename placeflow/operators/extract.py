@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from placeflow.functions import columns as C
 from placeflow.functions import pages
+from placeflow.functions.json_text import json_readable, parse_marked, text_maps
 from placeflow.operators.lookup import small
 from placeflow.operators.requests import list_values
 from placeflow.session import ship_package
@@ -154,13 +155,13 @@ def extract_table_rows(captures: DataFrame, sources: DataFrame,
 
 
 # -- hotel cards -----------------------------------------------------------------
-CARD_FIELDS = [T.StructField(n, S) for n in ("name", "address", "phone", "data_link", "data_location")]
+CARD_FIELDS = [T.StructField(n, S) for n in ("name", "address", "phone", "data_link", "data_location", "address_link")]
 
 
 def extract_cards(captures: DataFrame, sources: DataFrame, layout: str = "hotel_cards") -> DataFrame:
     """One row per hotel card block with its texts and map attributes."""
     rows = read_pages(of_layout(captures, sources, layout), CARD_FIELDS, pages.hotel_cards)
-    return rows.select("response_id", F.col("pos").alias("ord"), *[f.name for f in CARD_FIELDS])
+    return rows.select("response_id", F.col("pos").alias("ord"), "name", "address", "phone", "data_link", "data_location")
 
 
 # -- nested menus ------------------------------------------------------------------
@@ -259,19 +260,47 @@ def attach_page_fields(captures: DataFrame, sources: DataFrame, layout: str = "g
 RECORD_ARRAYS = {("bank_api", "branches"): "atmsAndBranches", ("dealer_api", "dealers"): "list"}
 
 
-def json_records(captures: DataFrame, array_name: str) -> DataFrame:
-    """(response_id, ord, fields): elements of a named array as text maps."""
-    arr = F.from_json(F.col("body"), f"struct<`{array_name}`:array<map<string,string>>>")[array_name]
-    carry = [c for c in ("response_id", "source", "request_key") if c in captures.columns]
-    return captures.select(*carry, F.posexplode(arr).alias("ord", "fields")).withColumn("ord", F.col("ord").cast("long"))
+def _is(layout: str, stage: str) -> F.Column:
+    return (F.col("layout") == layout) & (F.col("stage") == stage)
+
+
+def _named_array(text: F.Column, name: str) -> F.Column:
+    """The named array of a readable JSON object, its elements still marked."""
+    return parse_marked(text, f"struct<`{name}`:array<map<string,string>>>")[name]
+
+
+def read_json_by_layout(captures: DataFrame) -> DataFrame:
+    """One pass over the captures that hold records as JSON, whatever their layout.
+
+    ``captures`` carries a ``layout`` column.  Gives (response_id, source,
+    layout, pos, fields) with every value as text; like an unreadable page, an
+    unreadable body gives a marker row (``pos = -1``).
+    """
+    embedded = F.col("layout") == "shoe_feed"
+    holds_records = embedded
+    for layout, stage in RECORD_ARRAYS:
+        holds_records = holds_records | _is(layout, stage)
+    text = F.when(embedded, embedded_array(F.col("body"))).otherwise(F.col("body"))
+    caps = captures.where(holds_records).select("response_id", "source", "layout", "stage", text.alias("text"))
+    objects = F.coalesce(
+        F.when(embedded, parse_marked(F.col("text"), "array<map<string,string>>")),
+        *[F.when(_is(*key), _named_array(F.col("text"), name)) for key, name in RECORD_ARRAYS.items()],
+    )
+    records = F.transform(text_maps(objects), lambda m, i: F.struct(i.cast("long").alias("pos"), m.alias("fields")))
+    marker = F.array(
+        F.struct(F.lit(UNREADABLE_POS).cast("long").alias("pos"), F.lit(None).cast("map<string,string>").alias("fields"))
+    )
+    found = F.explode(F.when(json_readable(F.col("text")), records).otherwise(marker)).alias("r")
+    return caps.select("response_id", "source", "layout", found).select("response_id", "source", "layout", "r.pos", "r.fields")
+
+
+def _json_rows(captures: DataFrame) -> DataFrame:
+    return read_json_by_layout(captures).where("pos >= 0").select("response_id", F.col("pos").alias("ord"), "fields")
 
 
 def explode_json_records(captures: DataFrame, sources: DataFrame) -> DataFrame:
     """Branch and dealer array elements of captured JSON bodies, one row each."""
-    parts = []
-    for (layout, stage), name in RECORD_ARRAYS.items():
-        parts.append(json_records(of_layout(captures, sources, layout, stage), name).select("response_id", "ord", "fields"))
-    return parts[0].unionByName(parts[1])
+    return _json_rows(of_layout(captures, sources, [layout for layout, _ in RECORD_ARRAYS]))
 
 
 LIST_BODIES = {("bank_api", "states"): False, ("bank_api", "cities"): False, ("dealer_api", "cities"): True}
@@ -279,12 +308,9 @@ LIST_BODIES = {("bank_api", "states"): False, ("bank_api", "cities"): False, ("d
 
 def explode_json_values(captures: DataFrame, sources: DataFrame) -> DataFrame:
     """Every value of every object in captured list bodies, one row each."""
-    out = None
-    for (layout, stage), top in LIST_BODIES.items():
-        caps = of_layout(captures, sources, layout, stage)
-        part = caps.select("response_id", F.posexplode(list_values(F.col("body"), top_level=top)).alias("ord", "value"))
-        out = part if out is None else out.unionByName(part)
-    return out.withColumn("ord", F.col("ord").cast("long"))
+    caps = of_layout(captures, sources, sorted({layout for layout, _ in LIST_BODIES}))
+    values = F.coalesce(*[F.when(_is(*key), list_values(F.col("body"), top_level=top)) for key, top in LIST_BODIES.items()])
+    return caps.select("response_id", F.posexplode(values).alias("ord", "value")).withColumn("ord", F.col("ord").cast("long"))
 
 
 def embedded_array(body: F.Column) -> F.Column:
@@ -292,35 +318,17 @@ def embedded_array(body: F.Column) -> F.Column:
     return C.null_if_empty(F.regexp_extract(body, r"(?s)(\[.*\])", 1))
 
 
-def embedded_records(captures: DataFrame) -> DataFrame:
-    """(response_id, ord, fields) of the JSON array embedded in script text."""
-    arr = F.from_json(embedded_array(F.col("body")), "array<map<string,string>>")
-    return captures.select("response_id", "source", F.posexplode(arr).alias("ord", "fields")).withColumn(
-        "ord", F.col("ord").cast("long")
-    )
-
-
-def extract_embedded_json(captures: DataFrame, sources: DataFrame, layout: str = "shoe_feed") -> DataFrame:
-    return embedded_records(of_layout(captures, sources, layout)).select("response_id", "ord", "fields")
-
-
-def json_readable(text: F.Column) -> F.Column:
-    """True when the text is one complete JSON object or array."""
-    t = C.utrim(text)
-    return (
-        F.when(t.startswith("{"), F.json_object_keys(t).isNotNull())
-        .when(t.startswith("["), F.json_array_length(t).isNotNull())
-        .otherwise(F.lit(False))
-    )
+def extract_embedded_json(captures: DataFrame, sources: DataFrame) -> DataFrame:
+    """Elements of the JSON array embedded in captured script text, one row each."""
+    return _json_rows(of_layout(captures, sources, "shoe_feed"))
 
 
 def unreadable_flag(layout: F.Column, stage: F.Column, body: F.Column) -> F.Column:
     """Whether a capture that must hold JSON cannot be read (null when not JSON-bearing)."""
-    arr = embedded_array(body)
     return (
         F.when(layout == "bank_api", ~json_readable(body))
         .when((layout == "dealer_api") & stage.isin("cities", "dealers"), ~json_readable(body))
-        .when(layout == "shoe_feed", arr.isNull() | F.json_array_length(arr).isNull())
+        .when(layout == "shoe_feed", ~json_readable(embedded_array(body)))
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeflow.functions import columns as C
+from placeflow.functions.json_text import as_written, read_json
 from placeflow.operators.lookup import small
 from placeflow.schema import REQUEST_COLUMNS
 
@@ -181,10 +182,10 @@ _LIST_OF_OBJECTS = "struct<data:array<map<string,string>>>"
 def list_values(body: F.Column, top_level: bool = False) -> F.Column:
     """Every value of every object of a list body, in order (null if unreadable)."""
     if top_level:
-        objs = F.from_json(body, "array<map<string,string>>")
+        objs = read_json(body, "array<map<string,string>>")
     else:
-        objs = F.from_json(body, _LIST_OF_OBJECTS)["data"]
-    return F.flatten(F.transform(objs, lambda m: F.map_values(m)))
+        objs = read_json(body, _LIST_OF_OBJECTS)["data"]
+    return F.transform(F.flatten(F.transform(objs, lambda m: F.map_values(m))), as_written)
 
 
 CITY_URL = "https://api.{domain}/v1/cities?state={state}&run=0"
@@ -204,8 +205,9 @@ def build_city_requests(captures: DataFrame, sources: DataFrame, template: str =
 
 
 def request_context(requests: DataFrame) -> DataFrame:
-    """One context per (source, request_key) of issued requests."""
-    return requests.groupBy("source", "request_key").agg(F.min_by("context", "stage").alias("context"))
+    """One context per (source, request_key) of issued requests: the first by stage, then by its text."""
+    first = F.struct("stage", F.to_json("context"))
+    return requests.groupBy("source", "request_key").agg(F.min_by("context", first).alias("context"))
 
 
 def build_branch_requests(
@@ -226,9 +228,14 @@ def build_branch_requests(
 def build_dealer_requests(
     captures: DataFrame, requests: DataFrame, sources: DataFrame, template: str = DEALER_URL, select_latest: bool = True
 ) -> DataFrame:
-    """One POST dealer search per (source, lower-cased city) of captured dealer city lists."""
-    cities = captures_of(captures, sources, "dealer_api", "cities", select_latest).join(request_context(requests), ["source", "request_key"])
-    names = F.transform(F.from_json(F.col("body"), "array<struct<CityName:string>>"), lambda o: o["CityName"])
+    """One POST dealer search per (source, lower-cased city) of captured dealer city lists.
+
+    A list whose own request is not among the issued ones gives its searches
+    with a null state.
+    """
+    cities = captures_of(captures, sources, "dealer_api", "cities", select_latest)
+    cities = cities.join(request_context(requests), ["source", "request_key"], "left")
+    names = F.transform(read_json(F.col("body"), "array<struct<CityName:string>>"), lambda o: as_written(o["CityName"]))
     rows = cities.select(
         "source", "domain", F.col("context")["state"].alias("state"), F.explode(names).alias("city")
     ).where(F.col("city").isNotNull())

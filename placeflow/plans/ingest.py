@@ -2,10 +2,10 @@
 
 Each job is a composition of operators:
 
-1. keep the latest capture per (source, request_key) of the layout's sources;
-2. extract raw records per page (``mapInPandas`` for HTML, ``from_json`` for
-   JSON) and stage them as a table in the shared folder, which cuts lineage
-   before the Python step is reused and survives lost executors;
+1. list the latest capture per (source, request_key) from the narrow columns;
+2. extract raw records per page where the scan puts it (``mapInPandas`` for
+   HTML, ``from_json`` for JSON), keep those of the latest captures and write
+   them to the shared folder, which cuts lineage and survives lost executors;
 3. derive the place fields with built-in column expressions (cleaning rules);
 4. conform to the 22-field record, assign refs and stamp chain data;
 5. write the places partitioned by source, and the unreadable captures of the
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeflow.functions import columns as C
@@ -29,7 +29,7 @@ from placeflow.operators.dedup import dedup_by_name
 from placeflow.operators.enrich import chain_lookup
 from placeflow.operators.lookup import small
 from placeflow.operators.places import conform_places, issues_for
-from placeflow.operators.requests import latest_captures
+from placeflow.operators.requests import latest_captures, request_context
 from placeflow.schema import PLACE_COLUMNS, PLACES
 from placeflow.session import new_run_dir
 from placeflow.sources.sinks import by_source
@@ -39,13 +39,17 @@ from placeflow.sources.tables import spread
 
 @dataclass
 class Inputs:
-    """The tables an ingest job reads."""
+    """The tables an ingest job reads.
+
+    ``partial`` says that more captures follow in later runs: names that must
+    be unique over all captures are then left for the reader of all runs.
+    """
 
     captures: DataFrame
     sources: DataFrame
     countries: DataFrame
     requests: DataFrame | None = None
-    latest: DataFrame | None = None
+    partial: bool = False
     _lookups: dict = field(default_factory=dict, repr=False)
 
     def chain(self) -> DataFrame:
@@ -62,29 +66,50 @@ class Inputs:
         return self._lookups["consts"]
 
 
-def stage_latest(spark: SparkSession, inp: Inputs, path: str, layouts: list[str] | None = None) -> Inputs:
-    """Select the latest capture per request once for the given layouts (default: all).
+def latest_of(captures: DataFrame) -> DataFrame:
+    """Latest capture per request, without its body: only narrow columns are read and shuffled."""
+    narrow = captures.select("response_id", "source", "stage", "request_key", "url", "fetched_at")
+    return latest_captures(narrow).drop("fetched_at")
+
 
-    The captures are scanned and shuffled once; the winners are written
-    partitioned by layout, so each layout job reads only its own partition
-    (partition pruning) instead of scanning every capture again.  The written
-    table also cuts lineage before the Python page parse: a lost executor
-    re-reads it instead of re-running the shuffle.
+def keep_latest(records: DataFrame, latest: DataFrame) -> DataFrame:
+    """Records whose capture is the latest of its request, with that capture's stage, url and request_key.
+
+    A capture stored twice gives its records once.
     """
-    tagged = X.of_layout(inp.captures, inp.sources, layouts or LAYOUTS)
-    latest_captures(tagged).hint("rebalance", "layout").write.mode("overwrite").partitionBy("layout").parquet(path)
-    # The schema is given, as a layout without captures leaves no files to read it from.
-    staged = spark.read.schema(tagged.schema).parquet(path)
-    return Inputs(inp.captures, inp.sources, inp.countries, inp.requests, latest=staged, _lookups=inp._lookups)
+    copies = Window.partitionBy("response_id", "source", "pos").orderBy("request_key")
+    kept = records.join(latest, ["response_id", "source"]).withColumn("_copy", F.row_number().over(copies))
+    return kept.where("_copy = 1").drop("_copy")
+
 
+def stage_records(spark: SparkSession, inp: Inputs, path: str, layouts: list[str] | None = None) -> dict[str, DataFrame]:
+    """Raw records of the latest captures of each layout (default: all), written under ``path``.
 
-def layout_captures(inp: Inputs, layout: str, stage: str | None = None) -> DataFrame:
-    """Latest capture per request of the layout's sources (and stage)."""
-    if inp.latest is not None:
-        caps = inp.latest.where(F.col("layout") == layout)
-        caps = caps if stage is None else caps.where(F.col("stage") == stage)
-        return spread(caps.drop("layout"))
-    return latest_captures(X.of_layout(inp.captures, inp.sources, layout, stage).drop("layout"))
+    Pages are read where the scan puts them, so no page body is shuffled or
+    written again; records of outdated captures are dropped afterwards by a
+    join with the narrow list of latest captures.  An unreadable page leaves a
+    marker record and so still replaces its older captures.  All HTML layouts
+    share one pass and all JSON layouts another.  The written records cut
+    lineage: a lost executor does not make Spark parse pages again.
+    """
+    wanted = layouts or LAYOUTS
+    latest = latest_of(X.of_layout(inp.captures, inp.sources, wanted))
+    latest.write.parquet(f"{path}/latest")
+    latest = spark.read.schema(latest.schema).parquet(f"{path}/latest")
+    html = {lay: HTML_LAYOUTS[lay] for lay in wanted if lay in HTML_LAYOUTS}
+    json = [lay for lay in wanted if lay not in HTML_LAYOUTS]
+    staged = {}
+    for kind, members in (("html", list(html)), ("json", json)):
+        if not members:
+            continue
+        caps = X.of_layout(inp.captures, inp.sources, members)
+        pages = X.read_pages_by_layout(caps, html) if kind == "html" else X.read_json_by_layout(caps)
+        records = keep_latest(pages, latest)
+        records.write.partitionBy("layout").parquet(f"{path}/{kind}")
+        # The schema is given, as layouts without captures leave no files to read it from.
+        back = spark.read.schema(records.schema).parquet(f"{path}/{kind}")
+        staged |= {lay: back.where(F.col("layout") == lay) for lay in members}
+    return staged
 
 
 def finish(records: DataFrame, inp: Inputs, layout: str, mapping: dict[str, Column], checks: dict[str, Column],
@@ -105,8 +130,7 @@ def with_consts(df: DataFrame, inp: Inputs) -> DataFrame:
 # -- per-layout derivations --------------------------------------------------------
 def bakery_places(raw: DataFrame, inp: Inputs) -> DataFrame:
     blocks = X.fill_section_header(raw)
-    named = dedup_by_name(blocks)
-    rows = with_consts(named, inp)
+    rows = with_consts(blocks if inp.partial else dedup_by_name(blocks), inp)
     street, city = K.street_city("bakery_sections", F.col("address"))
     mapping = {
         "name": F.col("name"),
@@ -130,8 +154,7 @@ def _joined_nonempty(names: list[str], sep: str = " ") -> Column:
 def bank_places(raw: DataFrame, inp: Inputs, requests: DataFrame | None) -> DataFrame:
     rows = with_consts(raw, inp)
     if requests is not None:
-        ctx = requests.groupBy("source", "request_key").agg(F.min_by("context", "stage").alias("context"))
-        rows = rows.join(ctx, ["source", "request_key"], "left")
+        rows = rows.join(request_context(requests), ["source", "request_key"], "left")
     else:
         rows = rows.withColumn("context", F.lit(None).cast("map<string,string>"))
     addr = K.address_with_postcode(_joined_nonempty([f"address{i}" for i in range(1, 6)]), _field("pincode"))
@@ -183,12 +206,13 @@ def fuel_places(raw: DataFrame, inp: Inputs) -> DataFrame:
 
 def hotel_places(raw: DataFrame, inp: Inputs) -> DataFrame:
     rows = with_consts(raw, inp)
-    street, city = K.street_city("hotel_cards", F.col("address"))
-    pc = K.postcode("hotel_cards", F.col("address"))
+    address = F.col("address_link")
+    street, city = K.street_city("hotel_cards", address)
+    pc = K.postcode("hotel_cards", address)
     lat, lon = K.coordinates("hotel_cards", latitude=F.col("data_location"))
     mapping = {
         "name": F.col("name"),
-        "addr_full": F.col("address"),
+        "addr_full": address,
         "street": street,
         "city": city,
         "postcode": pc,
@@ -304,10 +328,6 @@ def branch_places(raw: DataFrame, inp: Inputs) -> DataFrame:
 
 
 # -- extraction per layout --------------------------------------------------------------
-def _html(captures: DataFrame, fields, reader) -> DataFrame:
-    return X.read_pages_marked(captures, fields, reader)
-
-
 def _tables(**kw):
     def reader(body: str):
         return pages.table_rows(body, **kw)
@@ -324,8 +344,6 @@ HTML_LAYOUTS = {
     "branch_table": (X.TABLE_FIELDS, _tables(row_class="NormalText")),
 }
 
-JSON_LAYOUTS = {"bank_api": ("branches", "atmsAndBranches"), "dealer_api": ("dealers", "list")}
-
 DERIVE = {
     "bakery_sections": lambda raw, inp: bakery_places(raw, inp),
     "fuel_tables": lambda raw, inp: fuel_places(raw, inp),
@@ -341,74 +359,19 @@ DERIVE = {
 LAYOUTS = list(DERIVE)
 
 
-def parse_html_pages(spark: SparkSession, inp: Inputs, path: str, layouts: list[str] | None = None) -> DataFrame:
-    """Parse the staged latest captures of every HTML layout in one pass.
-
-    The raw records (and unreadable-page markers) are written under ``path``
-    partitioned by layout, so each layout job reads only its own records.
-    Returns them read back, with their schema given, as there may be no page.
-    """
-    wanted = [lay for lay in (layouts or LAYOUTS) if lay in HTML_LAYOUTS]
-    caps = spread(inp.latest.where(F.col("layout").isin(wanted)))
-    readers = {lay: HTML_LAYOUTS[lay] for lay in wanted}
-    pages = X.read_pages_by_layout(caps, readers)
-    pages.write.mode("overwrite").partitionBy("layout").parquet(path)
-    return spark.read.schema(pages.schema).parquet(path)
-
-
-def extract_layout(spark: SparkSession, inp: Inputs, layout: str, stage_dir: str,
-                   parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Raw records and unreadable captures of one layout's latest captures.
-
-    HTML records are staged as Parquet (under ``stage_dir``, or taken from
-    ``parsed`` when all layouts were parsed in one pass) so the Python pass
-    runs once even though records and the quarantine both read it.
-    """
-    if layout in HTML_LAYOUTS:
-        caps = layout_captures(inp, layout)
-        fields, reader = HTML_LAYOUTS[layout]
-        if parsed is None:
-            pages = _html(caps, fields, reader)
-            pages.write.mode("overwrite").parquet(f"{stage_dir}/raw")
-            staged = spread(spark.read.schema(pages.schema).parquet(f"{stage_dir}/raw"))
-        else:
-            mine = parsed.where(F.col("layout") == layout)
-            staged = spread(mine.select("response_id", "source", "pos", *[f.name for f in fields]))
-        meta = caps.select("response_id", "stage", "url", "request_key")
-        bad = staged.where(F.col("pos") == X.UNREADABLE_POS).select("response_id", "source").join(meta, "response_id")
-        records = staged.where(F.col("pos") >= 0)
-        if layout != "bakery_sections":
-            records = records.withColumnRenamed("pos", "ord")
-        return records, bad.select("response_id", "source", "stage", "url")
-    if layout == "shoe_feed":
-        caps = layout_captures(inp, layout)
-        records = X.embedded_records(caps)
-    else:
-        stage, array_name = JSON_LAYOUTS[layout]
-        caps = layout_captures(inp, layout, stage)
-        records = X.json_records(caps, array_name)
-    bad = caps.where(
-        F.coalesce(X.unreadable_flag(F.lit(layout), F.col("stage"), F.col("body")), F.lit(False))
-    ).select("response_id", "source", "stage", "url")
-    return records, bad
+def places_of(staged: DataFrame, inp: Inputs, layout: str) -> DataFrame:
+    """One layout's places from its staged raw records."""
+    fields = [f.name for f in HTML_LAYOUTS[layout][0]] if layout in HTML_LAYOUTS else ["fields"]
+    position = F.col("pos") if layout == "bakery_sections" else F.col("pos").alias("ord")
+    records = staged.where(F.col("pos") >= 0).select("response_id", "source", "request_key", position, *fields)
+    return DERIVE[layout](spread(records), inp)
 
 
 def ingest_layout(spark: SparkSession, inp: Inputs, layout: str, out_dir: str | None = None) -> DataFrame:
     """Run one layout's job; write places partitioned by source; return them."""
     run = out_dir or new_run_dir(spark, f"ingest-{layout}")
-    if inp.latest is None:
-        inp = stage_latest(spark, inp, f"{run}/latest", [layout])
-    records, bad = extract_layout(spark, inp, layout, run)
-    places = DERIVE[layout](records, inp)
-    bad.write.mode("errorifexists").parquet(f"{run}/unreadable")
-    by_source(places).write.mode("errorifexists").partitionBy("source").parquet(f"{run}/places")
+    staged = stage_records(spark, inp, f"{run}/raw", [layout])[layout]
+    bad = staged.where(F.col("pos") == X.UNREADABLE_POS).select("response_id", "source", "stage", "url")
+    bad.write.parquet(f"{run}/unreadable")
+    by_source(places_of(staged, inp, layout)).write.partitionBy("source").parquet(f"{run}/places")
     return spark.read.schema(PLACES).parquet(f"{run}/places").select(*PLACE_COLUMNS)
-
-
-def places_of_layout(spark: SparkSession, inp: Inputs, layout: str, stage_dir: str,
-                     parsed: DataFrame | None = None) -> DataFrame:
-    """One layout's places as a lazy DataFrame (latest captures and raw HTML records staged under ``stage_dir``)."""
-    if inp.latest is None:
-        inp = stage_latest(spark, inp, f"{stage_dir}/latest", [layout])
-    records, _ = extract_layout(spark, inp, layout, stage_dir, parsed)
-    return DERIVE[layout](records, inp)

@@ -10,22 +10,16 @@ from pyspark.sql import functions as F
 from placeflow.operators import quality as Q
 from placeflow.operators.dedup import dedup_by_ref
 from placeflow.operators.enrich import apply_source_defaults, attach_categories, tag_source
-from placeflow.plans.ingest import LAYOUTS, Inputs, parse_html_pages, places_of_layout, stage_latest
+from placeflow.plans.ingest import LAYOUTS, Inputs, places_of, stage_records
 from placeflow.schema import PLACE_COLUMNS, PLACES
 from placeflow.session import new_run_dir
 from placeflow.sources.sinks import by_source, write_places_csv
 
 
 def all_places(spark: SparkSession, inp: Inputs, run: str) -> DataFrame:
-    """Union of every layout's places (latest captures and raw HTML records staged under ``run``).
-
-    The latest captures are selected once for all layouts and every HTML page
-    is parsed in one pass; each layout job then reads its own partitions.
-    """
-    staged = stage_latest(spark, inp, f"{run}/latest")
-    parsed = parse_html_pages(spark, staged, f"{run}/raw")
-    parts = [places_of_layout(spark, staged, layout, f"{run}/stage-{layout}", parsed) for layout in LAYOUTS]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    """Union of every layout's places, derived from the raw records staged under ``run``."""
+    staged = stage_records(spark, inp, f"{run}/raw")
+    return reduce(lambda a, b: a.unionByName(b), [places_of(staged[layout], inp, layout) for layout in LAYOUTS])
 
 
 def ingest_all(spark: SparkSession, inp: Inputs, bounds: DataFrame, taxonomy: DataFrame,
