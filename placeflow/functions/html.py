@@ -10,6 +10,7 @@ text node).  Entities are decoded by the parser.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from html.parser import HTMLParser
 
 # Elements that never have content.
@@ -136,12 +137,17 @@ class _TreeBuilder(HTMLParser):
         self.cur.children.append(data)
 
 
-def parse_html(body: str | None) -> tuple[Element | None, bool]:
+def is_table(el: Element) -> bool:
+    return el.tag == "table"
+
+
+def parse_html(body: str | None, holds_records: Callable[[Element], bool] = is_table) -> tuple[Element | None, bool]:
     """Parse ``body`` leniently; return the document and whether it is complete.
 
-    A page is incomplete (cut off) when it ends inside a tag, or inside a table
-    that neither its own end tag nor that of an enclosing element closes.
-    Other unclosed elements are read as browsers read them.
+    A page is incomplete (cut off) when it ends inside a tag, or inside an
+    element that ``holds_records`` (a table, a card) and that neither its own
+    end tag nor that of an enclosing element closes.  Other unclosed elements
+    are read as browsers read them.
     """
     if body is None:
         return None, False
@@ -155,6 +161,6 @@ def parse_html(body: str | None) -> tuple[Element | None, bool]:
     complete = not leftover.strip() or "<" not in leftover
     node = b.cur
     while complete and node is not None:
-        complete = node.tag != "table"
+        complete = not holds_records(node)
         node = node.parent
     return b.root, complete

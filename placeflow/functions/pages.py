@@ -66,7 +66,7 @@ def hotel_cards(body: str) -> list[tuple]:
 
     ``address`` is the whole address element's text, ``address_link`` that of its link.
     """
-    doc, complete = parse_html(body)
+    doc, complete = parse_html(body, lambda el: "hotel-list-item" in el.classes())
     if doc is None or not complete:
         return None
     out = []
@@ -117,7 +117,7 @@ def _state_label(el: Element) -> str | None:
 
 def store_tree(body: str) -> list[tuple]:
     """Store links ``(state, zone, name, city, fragments, lat, lng)``: every link inside a store list's item."""
-    doc, complete = parse_html(body)
+    doc, complete = parse_html(body, lambda el: "storeList" in el.classes())
     if doc is None or not complete:
         return None
     return [
@@ -137,7 +137,7 @@ def store_tree(body: str) -> list[tuple]:
 
 def select_options(body: str, select_id: str) -> list[tuple]:
     """Options ``(value, label)`` of the drop-down with id ``select_id``, in order."""
-    doc, complete = parse_html(body)
+    doc, complete = parse_html(body, lambda el: el.tag == "select")
     if doc is None or not complete:
         return None
     sel = doc.find("select", id=select_id)
@@ -150,16 +150,20 @@ def select_options(body: str, select_id: str) -> list[tuple]:
 STORE_BLOCKS = frozenset({"col", "col_2", "col_3", "col_4", "col_5", "col_6"})
 
 
+def _is_store_block(el: Element) -> bool:
+    return el.tag == "div" and not STORE_BLOCKS.isdisjoint(el.classes())
+
+
 def section_nodes(body: str) -> list[tuple]:
     """Headings and store blocks ``(kind, heading, name, address, tel)`` in document order."""
-    doc, complete = parse_html(body)
+    doc, complete = parse_html(body, _is_store_block)
     if doc is None or not complete:
         return None
     out = []
     for el in doc.iter():
         if "division_header" in el.classes():
             out.append(("heading", el.text(), None, None, None))
-        elif el.tag == "div" and not STORE_BLOCKS.isdisjoint(el.classes()):
+        elif _is_store_block(el):
             tel = None
             for a in el.find_all("a"):
                 href = a.get("href")

@@ -7,16 +7,16 @@ t AS (
   SELECT response_id, ord,
     CASE WHEN layout = 'gas_table' AND strpos(piece, '°') > 0
       THEN string_split(replace(piece, '\', ''), ' ') END AS dms,
-    trim(CASE layout
+    CASE WHEN layout IN ('jeweller_tree', 'shoe_feed') THEN latitude ELSE trim(CASE layout
       WHEN 'fuel_tables' THEN regexp_extract(map_link, '@([^,@/]*),([^,@/]*)', 1)
       WHEN 'gas_table' THEN split_part(piece, ',', 1)
       WHEN 'hotel_cards' THEN split_part(latitude, ',', 1)
-      ELSE latitude END) AS a,
-    trim(CASE layout
+      END) END AS a,
+    CASE WHEN layout IN ('jeweller_tree', 'shoe_feed') THEN longitude ELSE trim(CASE layout
       WHEN 'fuel_tables' THEN regexp_extract(map_link, '@([^,@/]*),([^,@/]*)', 2)
       WHEN 'gas_table' THEN split_part(piece, ',', 2)
       WHEN 'hotel_cards' THEN split_part(latitude, ',', 2)
-      ELSE longitude END) AS b
+      END) END AS b
   FROM r),
 d AS (
   SELECT *, regexp_replace(dms[1], '\s', '', 'g') AS da, regexp_replace(dms[2], '\s', '', 'g') AS db FROM t),
