@@ -20,7 +20,7 @@ from placeflow.session import ship_package
 
 BUCKETS = 1 << 16
 #: Texts are read in pieces of this many bytes, so memory does not follow the longest text.
-PIECE = 1 << 20
+PIECE = 1 << 16
 UNKNOWN = "und"
 
 #: Letters and bytes beyond ASCII stay; all other bytes become spaces.
