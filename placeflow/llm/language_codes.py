@@ -132,4 +132,5 @@ def language_of(df: DataFrame, text: str, model: LanguageModel) -> Column:
             rows = [(UNKNOWN, 0.0, True) if t is None else shared.value.decode(t) for t in batch]
             yield pd.DataFrame(rows, columns=["lang", "score", "ambiguous"])
 
-    return decode(F.when(F.col(text).rlike(r"\p{L}"), F.lower(text).cast("binary")))
+    # Without this mark, a filter on the language and a projection of it would each read all texts.
+    return decode.asNondeterministic()(F.when(F.col(text).rlike(r"\p{L}"), F.lower(text).cast("binary")))
