@@ -8,7 +8,7 @@ source holding a third of all rows costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.schema import PLACE_RECORD_COLUMNS
@@ -43,18 +43,16 @@ def item_counts(places: DataFrame) -> DataFrame:
     return places.groupBy("source").agg(F.count(F.lit(1)).alias("items"))
 
 
+def within_bounds(items: str) -> Column:
+    """Whether a source's count lies within its bounds; false where a bound is null."""
+    return F.coalesce(F.col(items).between(F.col("min_items"), F.col("max_items")), F.lit(False))
+
+
 def check_item_counts(places: DataFrame, bounds: DataFrame) -> DataFrame:
     """One row per bounded source: its count and whether it lies within bounds."""
-    counts = item_counts(places)
-    out = bounds.select("source", "min_items", "max_items").join(counts, "source", "left")
-    items = F.coalesce(F.col("items"), F.lit(0)).cast("long")
-    return out.select(
-        "source",
-        "min_items",
-        "max_items",
-        items.alias("items"),
-        F.coalesce(items.between(F.col("min_items"), F.col("max_items")), F.lit(False)).alias("passed"),
-    )
+    counts = bounds.select("source", "min_items", "max_items").join(item_counts(places), "source", "left")
+    counts = counts.withColumn("items", F.coalesce(F.col("items"), F.lit(0)).cast("long"))
+    return counts.withColumn("passed", within_bounds("items"))
 
 
 def require_counts(report: DataFrame) -> DataFrame:
@@ -65,42 +63,43 @@ def require_counts(report: DataFrame) -> DataFrame:
     return report
 
 
-def missing_counts(places: DataFrame, fields: list[str]) -> DataFrame:
-    """Per source: row count and, per field, the rows holding null there (one pass)."""
-    aggs = [F.count(F.lit(1)).alias("items")] + [F.count_if(F.col(f).isNull()).alias(f"m_{f}") for f in fields]
-    wide = places.groupBy("source").agg(*aggs)
-    if not fields:
-        return wide.select("source", "items", F.lit(None).cast("string").alias("field"), F.lit(0).cast("long").alias("missing"))
-    return wide.unpivot(["source", "items"], [f"m_{f}" for f in fields], "m_field", "missing").select(
-        "source", "items", F.substring("m_field", 3, 1 << 20).alias("field"), F.col("missing").cast("long")
-    )
+def required_columns(places: DataFrame, bounds: DataFrame) -> list[str]:
+    """The place columns that any source requires; as many names at most as a place has columns."""
+    known = [c for c in PLACE_RECORD_COLUMNS if c in places.columns]
+    named = bounds.select(F.explode("required").alias("field")).where(F.col("field").isin(known)).distinct()
+    return sorted(r["field"] for r in named.collect())
+
+
+def with_missing_counts(places: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Add ``items`` and ``missing`` to each bounded source.
+
+    ``items`` is its number of places; ``missing`` lists (field, missing) for
+    every distinct required field, a field that places do not have being
+    missing in all of them.  One aggregate reads the required columns only.
+    """
+    fields = required_columns(places, bounds)
+    lacking = [F.count_if(F.col(f).isNull()).alias(f"m_{f}") for f in fields]
+    counts = places.groupBy("source").agg(F.count(F.lit(1)).alias("_items"), *lacking)
+    items = F.coalesce(F.col("_items"), F.lit(0)).cast("long")
+
+    def missing(field: Column) -> Column:
+        known = [F.when(field == f, F.coalesce(F.col(f"m_{f}"), F.lit(0))) for f in fields]
+        return F.coalesce(*known, items).cast("long")
+
+    required = F.filter(F.array_distinct("required"), lambda f: f.isNotNull())
+    listed = F.transform(required, lambda f: F.struct(f.alias("field"), missing(f).alias("missing")))
+    return bounds.join(counts, "source", "left").select(*bounds.columns, items.alias("items"), listed.alias("missing"))
 
 
 def check_required_fields(places: DataFrame, bounds: DataFrame) -> DataFrame:
     """Per bounded source and required field: rows, and rows lacking the field."""
-    known = [c for c in PLACE_RECORD_COLUMNS if c in places.columns]
-    required = bounds.select("source", F.explode_outer(F.array_distinct("required")).alias("field"))
-    counts = missing_counts(places, known)
-    per_source = counts.select("source", "items").distinct()
-    out = required.join(per_source, "source", "left").join(
-        counts.select("source", "field", F.col("missing").alias("_missing")), ["source", "field"], "left"
-    )
-    items = F.coalesce(F.col("items"), F.lit(0)).cast("long")
-    missing = F.when(F.col("field").isin(known), F.coalesce(F.col("_missing"), F.lit(0))).otherwise(items)
-    return out.where(F.col("field").isNotNull()).select("source", "field", items.alias("items"), missing.cast("long").alias("missing"))
+    return with_missing_counts(places, bounds).select("source", "items", F.inline("missing")).select("source", "field", "items", "missing")
 
 
 def source_quality_report(places: DataFrame, bounds: DataFrame) -> DataFrame:
     """One row per bounded source: count, bound check, lacking fields, completeness."""
-    counts = check_item_counts(places, bounds)
-    lacking = (
-        check_required_fields(places, bounds)
-        .where(F.col("missing") > 0)
-        .groupBy("source")
-        .agg(F.sort_array(F.collect_set("field")).alias("lacking"))
-    )
-    out = counts.join(lacking, "source", "left")
-    lack = F.coalesce(F.col("lacking"), F.array().cast("array<string>"))
-    return out.select(
-        "source", "items", "passed", lack.alias("lacking"), (F.col("passed") & (F.size(lack) == 0)).alias("complete")
+    lacking = F.transform(F.filter("missing", lambda m: m["missing"] > 0), lambda m: m["field"])
+    report = with_missing_counts(places, bounds).select(
+        "source", "items", within_bounds("items").alias("passed"), F.coalesce(F.sort_array(lacking), F.array().cast("array<string>")).alias("lacking")
     )
+    return report.withColumn("complete", F.col("passed") & (F.size("lacking") == 0))
