@@ -160,20 +160,11 @@ def build_seed_requests(sources: DataFrame) -> DataFrame:
     ).withColumn("request_key", C.request_key("method", "url", "form"))
 
 
-def captures_of(captures: DataFrame, sources: DataFrame, layout: str, stage: str | None = None,
-                select_latest: bool = True) -> DataFrame:
-    """Latest captures of one layout (and stage), with the source's domain.
-
-    ``select_latest=False`` is for captures that already hold one (the
-    latest) capture per request, such as a crawl level's, and skips the
-    window and its shuffle.
-    """
+def captures_of(captures: DataFrame, sources: DataFrame, layout: str, stage: str) -> DataFrame:
+    """Latest captures of one layout and stage, with the source's domain."""
     srcs = source_domain(sources).where(F.col("layout") == layout).drop("layout")
-    picked = captures if stage is None else captures.where(F.col("stage") == stage)
-    picked = picked.join(small(srcs, rows_of=sources), "source", "left_semi")
-    if select_latest:
-        picked = latest_captures(picked)
-    return picked.join(small(srcs, rows_of=sources), "source")
+    picked = captures.where(F.col("stage") == stage).join(small(srcs, rows_of=sources), "source", "left_semi")
+    return latest_captures(picked).join(small(srcs, rows_of=sources), "source")
 
 
 _LIST_OF_OBJECTS = "struct<data:array<map<string,string>>>"
@@ -188,36 +179,39 @@ def list_values(body: F.Column, top_level: bool = False) -> F.Column:
     return F.transform(F.flatten(F.transform(objs, lambda m: F.map_values(m))), as_written)
 
 
+def city_names(body: F.Column) -> F.Column:
+    """The city names of a dealer city list, in order (null if unreadable)."""
+    return F.transform(read_json(body, "array<struct<CityName:string>>"), lambda o: as_written(o["CityName"]))
+
+
 CITY_URL = "https://api.{domain}/v1/cities?state={state}&run=0"
 BRANCH_URL = "https://api.{domain}/v1/branches?state={state}&city={city}&run=0"
 DEALER_CITY_URL = "https://api.{domain}/v1/cities?run=0"
 DEALER_URL = "https://api.{domain}/v1/dealers?run=0"
 
 
-def build_city_requests(captures: DataFrame, sources: DataFrame, template: str = CITY_URL,
-                        select_latest: bool = True) -> DataFrame:
-    """One city-list request per distinct (source, state) of captured bank state lists."""
-    states = captures_of(captures, sources, "bank_api", "states", select_latest).select(
-        "source", "domain", F.explode(list_values(F.col("body"))).alias("state")
-    ).where(F.col("state").isNotNull()).distinct()
+def city_requests(states: DataFrame, template: str = CITY_URL) -> DataFrame:
+    """One city-list request per distinct (source, domain, state)."""
+    states = states.select("source", "domain", "state").where(F.col("state").isNotNull()).distinct()
     url = fill_template(template, {"domain": F.col("domain"), "state": C.percent_encode("state")})
     return make_requests(states, "cities", "GET", url, null_map(), F.create_map(F.lit("state"), F.col("state")))
 
 
+def build_city_requests(captures: DataFrame, sources: DataFrame, template: str = CITY_URL) -> DataFrame:
+    """One city-list request per distinct (source, state) of captured bank state lists."""
+    lists = captures_of(captures, sources, "bank_api", "states")
+    return city_requests(lists.select("source", "domain", F.explode(list_values(F.col("body"))).alias("state")), template)
+
+
 def request_context(requests: DataFrame) -> DataFrame:
     """One context per (source, request_key) of issued requests: the first by stage, then by its text."""
     first = F.struct("stage", F.to_json("context"))
     return requests.groupBy("source", "request_key").agg(F.min_by("context", first).alias("context"))
 
 
-def build_branch_requests(
-    captures: DataFrame, requests: DataFrame, sources: DataFrame, template: str = BRANCH_URL, select_latest: bool = True
-) -> DataFrame:
-    """One branch request per distinct (source, state, city) of captured bank city lists."""
-    cities = captures_of(captures, sources, "bank_api", "cities", select_latest).join(request_context(requests), ["source", "request_key"])
-    pairs = cities.select(
-        "source", "domain", F.col("context")["state"].alias("state"), F.explode(list_values(F.col("body"))).alias("city")
-    ).where(F.col("city").isNotNull() & F.col("state").isNotNull()).distinct()
+def branch_requests(cities: DataFrame, template: str = BRANCH_URL) -> DataFrame:
+    """One branch request per distinct (source, domain, state, city)."""
+    pairs = cities.select("source", "domain", "state", "city").where(F.col("city").isNotNull() & F.col("state").isNotNull()).distinct()
     url = fill_template(
         template, {"domain": F.col("domain"), "state": C.percent_encode("state"), "city": C.percent_encode("city")}
     )
@@ -225,21 +219,28 @@ def build_branch_requests(
     return make_requests(pairs, "branches", "GET", url, null_map(), ctx)
 
 
-def build_dealer_requests(
-    captures: DataFrame, requests: DataFrame, sources: DataFrame, template: str = DEALER_URL, select_latest: bool = True
-) -> DataFrame:
+def build_branch_requests(captures: DataFrame, requests: DataFrame, sources: DataFrame, template: str = BRANCH_URL) -> DataFrame:
+    """One branch request per distinct (source, state, city) of captured bank city lists."""
+    lists = captures_of(captures, sources, "bank_api", "cities").join(request_context(requests), ["source", "request_key"])
+    cities = lists.select("source", "domain", F.col("context")["state"].alias("state"), F.explode(list_values(F.col("body"))).alias("city"))
+    return branch_requests(cities, template)
+
+
+def dealer_requests(cities: DataFrame, template: str = DEALER_URL) -> DataFrame:
+    """One POST dealer search per (source, domain, lower-cased city), with its lowest state."""
+    named = cities.where(F.col("city").isNotNull())
+    per_city = named.groupBy("source", "domain", F.lower("city").alias("city")).agg(F.min("state").alias("state"))
+    form = F.create_map(F.lit("city"), F.col("city"), F.lit("category"), F.lit("dealer"))
+    url = fill_template(template, {"domain": F.col("domain")})
+    return make_requests(per_city, "dealers", "POST", url, form, F.create_map(F.lit("state"), F.col("state")))
+
+
+def build_dealer_requests(captures: DataFrame, requests: DataFrame, sources: DataFrame, template: str = DEALER_URL) -> DataFrame:
     """One POST dealer search per (source, lower-cased city) of captured dealer city lists.
 
     A list whose own request is not among the issued ones gives its searches
     with a null state.
     """
-    cities = captures_of(captures, sources, "dealer_api", "cities", select_latest)
-    cities = cities.join(request_context(requests), ["source", "request_key"], "left")
-    names = F.transform(read_json(F.col("body"), "array<struct<CityName:string>>"), lambda o: as_written(o["CityName"]))
-    rows = cities.select(
-        "source", "domain", F.col("context")["state"].alias("state"), F.explode(names).alias("city")
-    ).where(F.col("city").isNotNull())
-    per_city = rows.groupBy("source", "domain", F.lower("city").alias("city")).agg(F.min("state").alias("state"))
-    form = F.create_map(F.lit("city"), F.col("city"), F.lit("category"), F.lit("dealer"))
-    url = fill_template(template, {"domain": F.col("domain")})
-    return make_requests(per_city, "dealers", "POST", url, form, F.create_map(F.lit("state"), F.col("state")))
+    lists = captures_of(captures, sources, "dealer_api", "cities").join(request_context(requests), ["source", "request_key"], "left")
+    cities = lists.select("source", "domain", F.col("context")["state"].alias("state"), F.explode(city_names(F.col("body"))).alias("city"))
+    return dealer_requests(cities, template)

@@ -13,10 +13,14 @@ robots rules and matched to captures through the issued requests by identity
 requests may spell the same URL with raw or percent-encoded characters.  The
 replay stops when a level adds no request not reached before; each level is
 written to the shared folder, which keeps the plan of the next level short.
+
+What captured lists link to is read from their bodies once, before the first
+level; the levels work on that narrow table.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +29,7 @@ from pyspark.sql import functions as F
 from placeflow.functions import columns as C
 from placeflow.operators import extract as X
 from placeflow.operators import requests as R
+from placeflow.operators.lookup import small
 from placeflow.schema import REQUEST_COLUMNS
 from placeflow.session import new_run_dir
 
@@ -59,29 +64,46 @@ def seed_level(sources: DataFrame, issued: DataFrame, latest: DataFrame) -> Data
     return from_issued.select(*REQUEST_COLUMNS).unionByName(answered.select(*REQUEST_COLUMNS)).unionByName(from_caps)
 
 
-def dealer_city_requests(captures: DataFrame, sources: DataFrame,
-                         template: str = R.DEALER_CITY_URL) -> DataFrame:
-    """One city-list POST per state option of captured dealer drop-downs."""
-    states = R.captures_of(captures, sources, "dealer_api", "states", select_latest=False)
-    opts = X.extract_select_options(states, sources).join(states.select("response_id", "source", "domain"), "response_id")
-    form = F.create_map(F.lit("stateCode"), F.col("value"))
-    ctx = F.create_map(F.lit("state"), F.col("label"))
+def captured_links(captures: DataFrame, latest: DataFrame, issued: DataFrame, sources: DataFrame) -> DataFrame:
+    """What the latest captured lists link to, one row per value.
+
+    (response_id, source, domain, layout, stage, value, label, state): label is
+    that of a drop-down's option, state that of the list's own request.  Bodies
+    are read where the scan puts them, and only values meet ``latest``.
+    """
+    body, of_bank = F.col("body"), F.col("layout") == "bank_api"
+    values = F.when(of_bank & F.col("stage").isin("states", "cities"), R.list_values(body)).when(
+        ~of_bank & (F.col("stage") == "cities"), R.city_names(body)
+    )
+    lists = X.of_layout(captures, sources, ["bank_api", "dealer_api"]).select("response_id", F.explode(values).alias("value"))
+    links = lists.withColumn("label", F.lit(None).cast("string")).unionByName(X.extract_select_options(captures, sources))
+    found = links.join(latest.select("response_id", "source", "stage", "request_key"), "response_id")
+    found = found.join(small(R.source_domain(sources), rows_of=sources), "source")
+    found = found.join(R.request_context(issued), ["source", "request_key"], "left")
+    return found.select("response_id", "source", "domain", "layout", "stage", "value", "label", F.col("context")["state"].alias("state"))
+
+
+def dealer_city_requests(options: DataFrame, template: str = R.DEALER_CITY_URL) -> DataFrame:
+    """One city-list POST per distinct state option (source, domain, value, label) of dealer drop-downs."""
+    options = options.select("source", "domain", "value", "label").distinct()
     url = R.fill_template(template, {"domain": F.col("domain")})
-    return R.make_requests(opts.select("source", "domain", "value", "label").distinct(), "cities", "POST", url, form, ctx)
+    form, context = F.create_map(F.lit("stateCode"), F.col("value")), F.create_map(F.lit("state"), F.col("label"))
+    return R.make_requests(options, "cities", "POST", url, form, context)
+
+
+def children(links: DataFrame) -> DataFrame:
+    """Requests that follow from the ``captured_links`` of one level."""
 
+    def of(layout: str, stage: str) -> DataFrame:
+        return links.where((F.col("layout") == layout) & (F.col("stage") == stage))
 
-def children(captured: DataFrame, issued: DataFrame, sources: DataFrame) -> DataFrame:
-    """Requests that follow from the captures of one level (already one per request)."""
     parts = [
-        R.build_city_requests(captured, sources, select_latest=False),
-        R.build_branch_requests(captured, issued, sources, select_latest=False),
-        dealer_city_requests(captured, sources),
-        R.build_dealer_requests(captured, issued, sources, select_latest=False),
+        R.city_requests(of("bank_api", "states").withColumn("state", F.col("value"))),
+        R.branch_requests(of("bank_api", "cities").withColumnRenamed("value", "city")),
+        dealer_city_requests(of("dealer_api", "states")),
+        R.dealer_requests(of("dealer_api", "cities").withColumnRenamed("value", "city")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def issued_keys(issued: DataFrame) -> DataFrame:
@@ -100,10 +122,11 @@ def resolve_level(level: DataFrame, keys: DataFrame, latest: DataFrame) -> DataF
 def crawl_to_fixpoint(spark: SparkSession, sources: DataFrame, captures: DataFrame, issued: DataFrame,
                       rules: DataFrame) -> DataFrame:
     run = new_run_dir(spark, "crawl")
-    # The latest capture per request and the issued keys are written once and
-    # read by every level, so no level shuffles the capture bodies again.
-    R.latest_captures(captures).write.parquet(f"{run}/latest")
-    latest = spark.read.schema(captures.schema).parquet(f"{run}/latest")
+    # Written once and read by every level; none of these tables holds a body.
+    R.latest_captures(captures.drop("body")).write.parquet(f"{run}/latest")
+    latest = spark.read.parquet(f"{run}/latest")
+    captured_links(captures, latest, issued, sources).write.parquet(f"{run}/links")
+    links = spark.read.parquet(f"{run}/links")
     issued_keys(issued).write.parquet(f"{run}/issued")
     keys = spark.read.parquet(f"{run}/issued")
     level = seed_level(sources, issued, latest)
@@ -122,7 +145,7 @@ def crawl_to_fixpoint(spark: SparkSession, sources: DataFrame, captures: DataFra
             break
         reached_path = f"{run}/levels/level=*"
         got = new.where(F.col("response_id").isNotNull()).select("response_id")
-        level = children(latest.join(got, "response_id", "left_semi"), issued, sources)
+        level = children(links.join(got, "response_id", "left_semi"))
     out = spark.read.option("basePath", f"{run}/levels").parquet(f"{run}/levels/level=*")
     return out.select(
         *REQUEST_COLUMNS,

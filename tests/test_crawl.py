@@ -1,7 +1,11 @@
 """Crawl replay invariants on the small tables."""
 
+from datetime import datetime
+
 from placeflow import queries as Q
 from placeflow.operators import requests as R
+from placeflow.plans.crawl import captured_links
+from placeflow.schema import CAPTURES, REQUESTS
 
 
 def test_crawl_replay_invariants(spark, small_dir):
@@ -32,3 +36,23 @@ def test_crawl_replay_invariants(spark, small_dir):
     permitted = R.filter_robots(R.filter_allowed_domains(read("crawl_requests"), read("sources")), read("robots_rules"))
     captured = permitted.join(read("captures").select("source", "request_key"), ["source", "request_key"], "left_semi")
     assert {r.source for r in captured.select("source").distinct().collect()} <= {r.source for r in rows if r.captured}
+
+
+def test_links_come_from_the_latest_captures_only(spark):
+    # Made-up lists: the second capture of the request replaces the first.
+    old, new = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    url = "https://bank.example/states"
+    captures = spark.createDataFrame(
+        [
+            (1, "bank", "cities", "k", url, '{"data": [{"a": "Gone"}]}', old),
+            (2, "bank", "cities", "k", url, '{"data": [{"a": "Pune", "b": "Goa"}]}', new),
+            (3, "bank", "branches", "b", url, '{"data": [{"a": "not a list of links"}]}', new),
+            (4, "bank", "cities", "torn", url, '{"data": [{"a": "Torn"', new),
+        ],
+        CAPTURES,
+    )
+    issued = spark.createDataFrame([("bank", "cities", "GET", url, None, {"state": "MH"}, "k")], REQUESTS)
+    sources = spark.createDataFrame([("bank", "bank_api", "https://www.bank.example/")], "source string, layout string, website string")
+    links = captured_links(captures, R.latest_captures(captures.drop("body")), issued, sources)
+    got = sorted((r.response_id, r.domain, r.stage, r.value, r.state) for r in links.collect())
+    assert got == [(2, "bank.example", "cities", "Goa", "MH"), (2, "bank.example", "cities", "Pune", "MH")]
