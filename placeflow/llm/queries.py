@@ -15,6 +15,7 @@ from placeflow.llm.context_tree import score_texts
 from placeflow.llm.dart_minhash import near_duplicates
 from placeflow.llm.importance_sampling import resample
 from placeflow.llm.language_codes import language_of, learn_languages
+from placeflow.llm.merge_encoding import encode_merges
 from placeflow.llm.piece_encoding import encode_pieces
 from placeflow.llm.secret_owners import listed_spans, scan_secrets
 from placeflow.llm.source_mix import mix_sources, word_count
@@ -83,6 +84,16 @@ def encode_documents(spark: SparkSession, folder: str, model_file: str | None =
     return docs.select("doc_id", pieces.alias("p")).select("doc_id", F.size("p.ids").alias("n_ids"), "p.ids", "p.exact")
 
 
+def encode_with_merges(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Every document's BPE ids and decoded text as digests; the file defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names."""
+    docs = _table(spark, folder, "documents")
+    merged = encode_merges(docs, "text", model_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    numbers = F.array_join(F.col("p.ids").cast("array<string>"), " ")
+    return docs.select("doc_id", merged.alias("p")).select(
+        "doc_id", F.size("p.ids").cast("long").alias("n_tokens"), F.sha2(numbers.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("p.decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def sample_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance weight towards good and harmless texts, and whether the sample holds it."""
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
