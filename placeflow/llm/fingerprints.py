@@ -105,7 +105,8 @@ def merged_fingerprints(df: DataFrame, by: str, column: str = "fingerprint") ->
     """(by, fingerprint, distinct_shingles) of all texts of each value of ``by`` together.
 
     Each task first merges what it reads, so that a value with most of the rows
-    sends one sketch per task.
+    sends one sketch per task.  Null fingerprints add nothing; a value with no
+    other, like an empty table, gives no row.
     """
     ship_package(df.sparkSession)
 
@@ -115,8 +116,9 @@ def merged_fingerprints(df: DataFrame, by: str, column: str = "fingerprint") ->
             for key, value in zip(batch["key"], batch["sketch"]):
                 if value is not None:
                     merged[key] = merge_sketches(merged.get(key, np.empty(0, np.uint64)), decode_sketch(value))
-        yield pd.DataFrame({"key": list(merged), "sketch": [encode_sketch(s) for s in merged.values()],
-                            "distinct_shingles": [distinct_shingles(s) for s in merged.values()]})
+        if merged:
+            yield pd.DataFrame({"key": list(merged), "sketch": [encode_sketch(s) for s in merged.values()],
+                                "distinct_shingles": [distinct_shingles(s) for s in merged.values()]})
 
     kind = dict(df.dtypes)[by]
     schema = f"key {kind}, sketch string, distinct_shingles double"

@@ -33,7 +33,7 @@ SPACE = "▁"
 #: Letters of any script.
 _LETTER = r"[^\W\d_²³¹¼-¾]"
 #: Words and pairs of pieces a task remembers before it starts afresh; bounds its memory.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 class PieceModel:
@@ -75,7 +75,7 @@ class PieceModel:
 
     def _may_follow(self, pair: int) -> bool:
         """Whether the pieces (last + 1) * 2^32 + next stay apart when merged by rank; last is -1 at the start."""
-        if len(self._follows) > 2 * REMEMBERED:
+        if len(self._follows) > REMEMBERED:
             self._follows.clear()
         last, piece = (pair >> 32) - 1, pair & 0xFFFFFFFF
         parts = [self.text[i] for i in (last, piece) if i >= 0]
@@ -139,9 +139,39 @@ class PieceModel:
             end = before[end]
         return chain.from_iterable(reversed(found))
 
+    def _search_word(self, characters: str) -> list[int]:
+        """What ``search`` finds by rank in a text that fits its window, which is given out at its end."""
+        starts, follows, size = self.starts, self._follows, len(characters)
+        last: list[int | None] = [-1] + [None] * size
+        before = [0] * (size + 1)
+        for at in range(size):
+            if last[at] is None:
+                continue
+            previous = (last[at] + 1) << 32
+            for end in range(at + 1, size + 1):
+                piece = starts.get(characters[at:end])
+                if piece is None:
+                    break
+                if piece >= 0 and last[end] is None and (follows[pair] if (pair := previous | piece) in follows else self._may_follow(pair)):
+                    last[end], before[end] = piece, at
+            if last[at + 1] is None and characters[at] not in self.pieces:
+                last[at + 1], before[at + 1] = -1, at
+        found, end = [], size
+        while end:
+            if last[end] >= 0:
+                found.append(last[end])
+            else:
+                found.extend(reversed(self._unknown_ids(characters[before[end]])))
+            end = before[end]
+        found.reverse()
+        return found
+
     def encode(self, text: str) -> list[int]:
         """The ids of a text."""
-        normal = self.processor.normalize(text)
+        return self.encode_normal(self.processor.normalize(text))
+
+    def encode_normal(self, normal: str) -> list[int]:
+        """The ids of a text that is normalised already."""
         if not self.by_word:
             return list(self.search(normal))
         known, ids = self._words, []
@@ -150,7 +180,7 @@ class PieceModel:
             if found is None:
                 if len(known) > REMEMBERED:
                     known.clear()
-                found = tuple(self.search(word))
+                found = tuple(self._search_word(word) if self.by_rank and len(word) <= self.longest else self.search(word))
                 if len(word) <= 64:
                     known[word] = found
             ids.extend(found)
@@ -191,9 +221,10 @@ def encode_pieces(df: DataFrame, text: str, model_file: str) -> Column:
         for batch in texts:
             ids, exact = [], []
             for text in batch.to_pylist():
-                found = model.encode(text or "")
+                normal = model.processor.normalize(text or "")
+                found = model.encode_normal(normal)
                 ids.append(np.array(found, np.int32))
-                exact.append(model.decode(found) == model.processor.normalize(text or ""))
+                exact.append(model.decode(found) == normal)
             yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())], ["ids", "exact"])
 
     return encode(text)

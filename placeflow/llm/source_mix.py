@@ -53,16 +53,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), s
     Equal rows are counted one by one.  The result is the same for the same
     rows and seed, however they are partitioned.
     """
-    placed = with_positions(docs, [F.col("source"), F.col("size"), F.col("doc_id")], "mix", "mix_place")
-    sources = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("mix_place").alias("first"))
-    sources = stage(sources, "mix-sources")
+    placed = with_positions(docs, [F.col("source"), F.col("size"), F.col("doc_id")], "mix", "_mix_place")
+    sources = stage(placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("_mix_place").alias("first")), "mix-sources")
     targets = source_targets(sources.select("source", "source_size"), weights, share, most)
-    plan = sources.drop("source_size").withColumnRenamed("source", "s").join(targets, F.col("s").eqNullSafe(F.col("source"))).drop("source")
+    plan = sources.select(F.col("source").alias("s"), "first").join(targets, F.col("s").eqNullSafe(F.col("source")))
     offset = F.pmod(F.xxhash64(F.lit(seed), "s"), F.lit(1 << 30)) / float(1 << 30)
-    plan = plan.withColumn("offset", offset)
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    before = (F.col("mix_place") - F.col("first")) * each + F.col("offset")
-    after = (F.col("mix_place") - F.col("first") + 1) * each + F.col("offset")
-    mixed = placed.join(plan, placed["source"].eqNullSafe(plan["s"]), "left")
-    mixed = mixed.withColumn("mix", F.struct("source_size", "target", (F.floor(after) - F.floor(before)).alias("copies")))
-    return mixed.select(*docs.columns, "mix")
+    # One column, so that no name of the plan meets the same name in ``docs``.
+    plan = plan.select(F.struct("s", "first", "source_size", "target", each.alias("each"), offset.alias("offset")).alias("_mix_plan"))
+    mixed = placed.join(plan, placed["source"].eqNullSafe(plan["_mix_plan.s"]), "left")
+    place = F.col("_mix_place") - F.col("_mix_plan.first")
+    before, after = (F.floor((place + i) * F.col("_mix_plan.each") + F.col("_mix_plan.offset")) for i in (0, 1))
+    return mixed.select(*[placed[c] for c in docs.columns], F.struct("_mix_plan.source_size", "_mix_plan.target", (after - before).alias("copies")).alias("mix"))

@@ -11,7 +11,7 @@ import numpy as np
 import xxhash
 
 #: Words a Python worker remembers the hash of before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
