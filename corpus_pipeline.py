@@ -31,9 +31,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies, and one row of each doc_id."""
+    """Keep one document of each class of near copies, and one row of those that repeat a doc_id and text."""
     kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    once = Window.partitionBy("doc_id").orderBy("doc_id")
+    once = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
     left = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
     return left.withColumn("_row", F.row_number().over(once)).where("_row = 1").select(docs.columns)
 
@@ -48,14 +48,21 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources' words come near their targets."""
-    mixed = mix_sources(docs.withColumn("size", word_count(F.col("text"))))
-    times = F.when(F.col("mix.copies") > 0, F.sequence(F.lit(1), F.col("mix.copies").cast("int")))
-    return mixed.withColumn("_copy", F.explode(times)).select(docs.columns)
+    """Repeat or leave out documents so that the sources' words come near their targets.
+
+    The mix is made on ids and sizes; texts move once, to meet their number of
+    copies.  Rows that repeat a doc_id and text get their copies together.  Null
+    and empty texts have no words and may go or stay.
+    """
+    key = [F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.xxhash64("doc_id", "text", "source").alias("_row")]
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *key)
+    copies = mix_sources(sizes).groupBy("_id", "_row").agg(F.sum("mix.copies").cast("int").alias("_copies")).where("_copies > 0")
+    once = docs.select("*", *key).dropDuplicates(["_id", "_row"])
+    return once.join(copies, ["_id", "_row"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The piece ids of every document, with its source and language."""
+    """The piece ids of every document, with its source and language; none for null and empty texts."""
     pieces = encode_pieces(docs, "text", os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return docs.select("doc_id", "source", "lang", pieces.alias("_p")).select("doc_id", "source", "lang", "_p.ids", "_p.exact")
 
