@@ -32,9 +32,9 @@ GROUPS = ("e", "a", "i", "n", "o", "r", "t", "s", "l", "u", "dc", "mp", "gbh")
 #: Counts from here on are one; the letters tell such words apart.
 MOST = 7
 #: Words under one key that are searched in one piece.
-BLOCK = 100_000
+BLOCK = 50_000
 #: Words of a task counted before they are passed on; bounds its memory.
-COUNTED = 500_000
+COUNTED = 200_000
 #: Letters compared for all pairs at once; longer words are compared one by one.
 _WIDTH = 32
 
