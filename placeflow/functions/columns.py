@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional minus, digits, optional point and digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Characters kept by the word form: letters, combining marks, digits,
 # underscore and white space (any script).
@@ -87,17 +87,21 @@ def plain_decimal(c: str | Column) -> Column:
 
 
 # Degrees, then optional minutes and seconds, each number before its mark
-# (minutes: ' or ’; seconds: " or ”, which may be left off), then an optional
-# hemisphere letter.
-_DMS = r"^(-?[0-9]+(?:\.[0-9]+)?)°(?:([0-9]+(?:\.[0-9]+)?)['’])?(?:([0-9]+(?:\.[0-9]+)?)[\"”]?)?([NSEWnsew])?$"
+# (minutes: ' or ’; seconds: " or ”), then an optional hemisphere letter.  The
+# last number may lack its mark: it is the part after the one before it.
+_DMS = (
+    r"^(-?[0-9]+(?:\.[0-9]+)?)°(?:([0-9]+(?:\.[0-9]+)?)(?:['’]|(?=[NSEWnsew]?\z)))?"
+    r"(?:([0-9]+(?:\.[0-9]+)?)[\"”]?)?([NSEWnsew])?\z"
+)
 
 
 def dms_to_decimal(c: str | Column, round_to: int = 6) -> Column:
     """Degrees, minutes and seconds text to signed decimal degrees.
 
     Spaces are dropped.  With a degree sign the numbers before the degree,
-    minute (``'`` or ``’``) and second (``"`` or ``”``) marks are read,
-    missing parts count as zero, the sign of the degrees applies to the whole
+    minute (``'`` or ``’``) and second (``"`` or ``”``) marks are read, a last
+    number without a mark is the part after the one before it (``10°12`` is
+    10.2), missing parts count as zero, the sign of the degrees applies to the whole
     angle and a trailing S or W negates; the result is rounded.  Without a
     degree sign the text must be a plain decimal and is returned unrounded.
     Anything else gives null.

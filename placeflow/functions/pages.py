@@ -52,8 +52,10 @@ def _table_rows(doc: Element, table_class: str | None, first_table: bool,
     for t in tables:
         for tr in t.find_all("tr"):
             tds = tr.kids("td")
-            if not tds:
+            # A table inside a cell is one of the tables too; its rows come once, where they stand.
+            if not tds or id(tr) in seen:
                 continue
+            seen.add(id(tr))
             cls = tr.get("class")
             if row_class is not None and cls != row_class:
                 continue

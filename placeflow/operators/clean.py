@@ -164,8 +164,8 @@ def extract_house_numbers(listing: DataFrame) -> DataFrame:
 
 
 def address_and_email(cell: str | Column, marker: str = "Email:") -> tuple[Column, Column]:
-    """Split tag-stripped text once at ``marker``: (collapsed address, trimmed email)."""
-    text = C.strip_tags(cell)
+    """Split text once at ``marker``: (collapsed address, trimmed email)."""
+    text = C.col(cell)
     pos = F.instr(text, marker)
     before = F.when(pos > 0, F.substring(text, F.lit(1), pos - 1)).otherwise(text)
     after = F.when(pos > 0, F.substring(text, pos + len(marker), F.lit(1 << 30)))
@@ -174,7 +174,7 @@ def address_and_email(cell: str | Column, marker: str = "Email:") -> tuple[Colum
 
 def split_address_email(listing: DataFrame, sources: DataFrame) -> DataFrame:
     rows = with_layout(listing, sources, ["branch_table"])
-    address, email = address_and_email("address")
+    address, email = address_and_email(C.strip_tags("address"))
     return rows.select(*KEY, address.alias("address"), email.alias("email"))
 
 
@@ -204,7 +204,7 @@ def normalize_phones(listing: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.select(*KEY, phone.alias("phone"))
 
 
-_TEXT_PHONE = r"(?U)\b([0-9]{3,5}[-\s][0-9]{6,8})\b"
+_TEXT_PHONE = r"(?U)\b([0-9]{3,5}[- ][0-9]{6,8})\b"
 
 
 def phones_in_text(text: str | Column) -> Column:

@@ -160,11 +160,16 @@ def build_seed_requests(sources: DataFrame) -> DataFrame:
     ).withColumn("request_key", C.request_key("method", "url", "form"))
 
 
-def captures_of(captures: DataFrame, sources: DataFrame, layout: str, stage: str) -> DataFrame:
-    """Latest captures of one layout and stage, with the source's domain."""
-    srcs = source_domain(sources).where(F.col("layout") == layout).drop("layout")
-    picked = captures.where(F.col("stage") == stage).join(small(srcs, rows_of=sources), "source", "left_semi")
-    return latest_captures(picked).join(small(srcs, rows_of=sources), "source")
+def latest_values(captures: DataFrame, sources: DataFrame, layout: str, stage: str, values: F.Column) -> DataFrame:
+    """(source, domain, request_key, value): the ``values`` of the latest captures of one layout and stage.
+
+    Bodies are read where the scan puts them; only values and narrow columns move.
+    """
+    srcs = small(source_domain(sources).where(F.col("layout") == layout).drop("layout"), rows_of=sources)
+    picked = captures.where(F.col("stage") == stage).join(srcs, "source", "left_semi")
+    latest = latest_captures(picked.select("response_id", "source", "request_key", "fetched_at")).drop("fetched_at")
+    found = picked.select("response_id", F.explode(values).alias("value"))
+    return found.join(latest, "response_id").join(srcs, "source").select("source", "domain", "request_key", "value")
 
 
 _LIST_OF_OBJECTS = "struct<data:array<map<string,string>>>"
@@ -199,8 +204,8 @@ def city_requests(states: DataFrame, template: str = CITY_URL) -> DataFrame:
 
 def build_city_requests(captures: DataFrame, sources: DataFrame, template: str = CITY_URL) -> DataFrame:
     """One city-list request per distinct (source, state) of captured bank state lists."""
-    lists = captures_of(captures, sources, "bank_api", "states")
-    return city_requests(lists.select("source", "domain", F.explode(list_values(F.col("body"))).alias("state")), template)
+    states = latest_values(captures, sources, "bank_api", "states", list_values(F.col("body")))
+    return city_requests(states.withColumnRenamed("value", "state"), template)
 
 
 def request_context(requests: DataFrame) -> DataFrame:
@@ -221,8 +226,9 @@ def branch_requests(cities: DataFrame, template: str = BRANCH_URL) -> DataFrame:
 
 def build_branch_requests(captures: DataFrame, requests: DataFrame, sources: DataFrame, template: str = BRANCH_URL) -> DataFrame:
     """One branch request per distinct (source, state, city) of captured bank city lists."""
-    lists = captures_of(captures, sources, "bank_api", "cities").join(request_context(requests), ["source", "request_key"])
-    cities = lists.select("source", "domain", F.col("context")["state"].alias("state"), F.explode(list_values(F.col("body"))).alias("city"))
+    found = latest_values(captures, sources, "bank_api", "cities", list_values(F.col("body")))
+    cities = found.join(request_context(requests), ["source", "request_key"]).select(
+        "source", "domain", F.col("context")["state"].alias("state"), F.col("value").alias("city"))
     return branch_requests(cities, template)
 
 
@@ -241,6 +247,7 @@ def build_dealer_requests(captures: DataFrame, requests: DataFrame, sources: Dat
     A list whose own request is not among the issued ones gives its searches
     with a null state.
     """
-    lists = captures_of(captures, sources, "dealer_api", "cities").join(request_context(requests), ["source", "request_key"], "left")
-    cities = lists.select("source", "domain", F.col("context")["state"].alias("state"), F.explode(city_names(F.col("body"))).alias("city"))
+    found = latest_values(captures, sources, "dealer_api", "cities", city_names(F.col("body")))
+    cities = found.join(request_context(requests), ["source", "request_key"], "left").select(
+        "source", "domain", F.col("context")["state"].alias("state"), F.col("value").alias("city"))
     return dealer_requests(cities, template)

@@ -167,8 +167,7 @@ def bank_places(raw: DataFrame, inp: Inputs, requests: DataFrame | None) -> Data
         "street": _joined_nonempty(["address1", "address2", "address3"]),
         "addr_full": C.null_if_empty(addr_full),
         "postcode": _field("pincode"),
-        "city": F.coalesce(_field("city"), F.col("context")["city"]),
-        "state": F.coalesce(_field("state"), F.col("context")["state"]),
+        **{name: F.when(~C.is_blank(_field(name)), _field(name)).otherwise(F.col("context")[name]) for name in ("city", "state")},
         "phone": K.area_coded_phones(_field("phone"), _field("std_code"), F.col("fallback_phone")),
         "email": email,
         "lat": lat,
@@ -367,11 +366,15 @@ def places_of(staged: DataFrame, inp: Inputs, layout: str) -> DataFrame:
     return DERIVE[layout](spread(records), inp)
 
 
+def unreadable_of(staged: DataFrame) -> DataFrame:
+    """The captures among staged records that can't be read."""
+    return staged.where(F.col("pos") == X.UNREADABLE_POS).select("response_id", "source", "stage", "url")
+
+
 def ingest_layout(spark: SparkSession, inp: Inputs, layout: str, out_dir: str | None = None) -> DataFrame:
     """Run one layout's job; write places partitioned by source; return them."""
     run = out_dir or new_run_dir(spark, f"ingest-{layout}")
     staged = stage_records(spark, inp, f"{run}/raw", [layout])[layout]
-    bad = staged.where(F.col("pos") == X.UNREADABLE_POS).select("response_id", "source", "stage", "url")
-    bad.write.parquet(f"{run}/unreadable")
+    unreadable_of(staged).write.parquet(f"{run}/unreadable")
     by_source(places_of(staged, inp, layout)).write.partitionBy("source").parquet(f"{run}/places")
     return spark.read.schema(PLACES).parquet(f"{run}/places").select(*PLACE_COLUMNS)

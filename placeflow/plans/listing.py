@@ -32,7 +32,7 @@ def _pairs(rules: dict[str, tuple[Column, Column]]) -> tuple[Column, Column]:
 def listing_mapping() -> tuple[dict[str, Column], dict[str, Column]]:
     """Place fields from listing columns, per layout; and the checks for issues."""
     fallback_email = F.when(C.is_blank("email_text"), F.col("fallback_email")).otherwise(F.col("email_text"))
-    branch_addr, branch_email = K.address_and_email("address")
+    branch_addr, branch_email = K.address_and_email(C.strip_tags("address"))
     branch_name = F.when(~C.is_blank("upstream_id"), F.concat_ws(" ", "name", "upstream_id")).otherwise(F.col("name"))
     jeweller_addr = C.null_if_empty(C.words_only(C.strip_tags("address")))
     street, city = _pairs(

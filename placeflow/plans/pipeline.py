@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 from placeflow.operators import quality as Q
 from placeflow.operators.dedup import dedup_by_ref
 from placeflow.operators.enrich import apply_source_defaults, attach_categories, tag_source
-from placeflow.plans.ingest import LAYOUTS, Inputs, places_of, stage_records
+from placeflow.plans.ingest import LAYOUTS, Inputs, places_of, stage_records, unreadable_of
 from placeflow.schema import PLACE_COLUMNS, PLACES
 from placeflow.session import new_run_dir
 from placeflow.sources.sinks import by_source, write_places_csv
 
 
 def all_places(spark: SparkSession, inp: Inputs, run: str) -> DataFrame:
-    """Union of every layout's places, derived from the raw records staged under ``run``."""
+    """Union of every layout's places, derived from the raw records staged under ``run``.
+
+    The captures that can't be read are listed in ``run``/unreadable.
+    """
     staged = stage_records(spark, inp, f"{run}/raw")
+    reduce(DataFrame.unionByName, [unreadable_of(staged[layout]) for layout in LAYOUTS]).write.parquet(f"{run}/unreadable")
     return reduce(lambda a, b: a.unionByName(b), [places_of(staged[layout], inp, layout) for layout in LAYOUTS])
 
 
@@ -27,7 +31,7 @@ def ingest_all(spark: SparkSession, inp: Inputs, bounds: DataFrame, taxonomy: Da
     """Ingest every source, dedup by ref, tag, enrich, check and export.
 
     Writes, under one run folder: the place table partitioned by source, the
-    per-source quality report and a CSV export.  With ``enforce_bounds`` the
+    unreadable captures, the per-source quality report and a CSV export.  With ``enforce_bounds`` the
     run fails after writing the report when a source's count is out of bounds.
     """
     run = new_run_dir(spark, "ingest-all")

@@ -18,9 +18,12 @@ from placeflow.operators import enrich as E
 from placeflow.operators import extract as X
 from placeflow.operators import quality as Q
 from placeflow.operators import requests as R
+from placeflow.plans import geography as G
 from placeflow.plans import ingest as I
+from placeflow.plans import recrawls as W
 from placeflow.plans import reports as P
 from placeflow.schema import PLACE_RECORD_COLUMNS
+from placeflow.sources.sinks import quarantine
 from placeflow.sources.tables import load_captures as _load_captures
 from placeflow.sources.tables import read_table, spread, table_path
 
@@ -143,7 +146,8 @@ def extract_embedded_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unreadable_bodies(spark: SparkSession, root: str) -> DataFrame:
-    return X.unreadable_bodies(_caps(spark, root), _t(spark, root, "sources"))
+    """Captures that can't be read, set apart in a table of their own and read back."""
+    return quarantine(spark, X.unreadable_bodies(_caps(spark, root), _t(spark, root, "sources")))
 
 
 # -- cleaning over listing fields ----------------------------------------------------------
@@ -335,3 +339,28 @@ def ingest_all_sources(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root, with_requests=True)
     return ingest_all(spark, inp, _t(spark, root, "item_bounds"), _t(spark, root, "category_codes"))
 
+
+# -- pages captured again --------------------------------------------------------------
+def _recrawls(spark: SparkSession, root: str) -> I.Inputs:
+    return I.Inputs(spread(_t(spark, root, "recrawl_captures")), _t(spark, root, "sources"), _t(spark, root, "country_codes"))
+
+
+def stream_current_places(spark: SparkSession, root: str) -> DataFrame:
+    """The places that the bank and dealer pages list now, kept while captures arrive as a stream."""
+    return W.stream_current_places(spark, _recrawls(spark, root))
+
+
+def report_openings_closures(spark: SparkSession, root: str) -> DataFrame:
+    """Places that opened or closed between crawl runs, and whether their page was read in both."""
+    return W.report_openings_closures(spark, _recrawls(spark, root))
+
+
+# -- geography --------------------------------------------------------------------------
+def find_misplaced_points(spark: SparkSession, root: str) -> DataFrame:
+    """Places whose point is impossible, missing or far from the chain's others in the city."""
+    return G.find_misplaced_points(_places(spark, root))
+
+
+def nearest_rivals(spark: SparkSession, root: str) -> DataFrame:
+    """Each place's nearest competitor in the same line of business."""
+    return G.nearest_rivals(spark, _places(spark, root), _t(spark, root, "sources"))

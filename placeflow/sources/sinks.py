@@ -57,6 +57,13 @@ def export_places_csv(spark: SparkSession, places: DataFrame, path: str) -> Data
     return read_places_csv(spark, path)
 
 
+def quarantine(spark: SparkSession, captures: DataFrame) -> DataFrame:
+    """Write captures that need a look to a new table, and read it back."""
+    path = new_run_dir(spark, "quarantine")
+    captures.write.parquet(path)
+    return spark.read.schema(captures.schema).parquet(path)
+
+
 # -- merge -------------------------------------------------------------------------------
 KEY = ["source", "ref"]
 

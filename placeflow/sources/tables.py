@@ -7,7 +7,10 @@ filters and column selection into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placeflow.schema import CAPTURES
@@ -66,14 +69,20 @@ def load_captures(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
     Parquet files are checked first: their merged footer schema must equal the
     declared one, so a file with a missing, extra or retyped column fails the
-    load instead of being silently cast or filled with nulls.  JSON Lines are
+    load instead of being silently cast or filled with nulls.  A column that only
+    some files lack shows as null there, and no capture has nulls; the files'
+    statistics rule them out without reading the rows.  JSON Lines are
     parsed in FAILFAST mode against the same schema.  Values pass through
     unchanged; repeated request keys and late ``fetched_at`` values are kept.
     """
     if fmt == "parquet":
         stored = spark.read.option("mergeSchema", "true").parquet(path).schema
         check_schema(stored, CAPTURES, path)
-        return spark.read.schema(CAPTURES).parquet(path)
+        captures = spark.read.schema(CAPTURES).parquet(path)
+        lacking = reduce(Column.__or__, [F.col(name).isNull() for name in CAPTURES.fieldNames()])
+        if not captures.where(lacking).select("response_id").isEmpty():
+            raise SchemaMismatch(f"{path}: a file lacks a declared column, or a row its value")
+        return captures
     if fmt == "json":
         return spark.read.schema(CAPTURES).option("mode", "FAILFAST").json(path)
     raise ValueError(f"unsupported capture format {fmt!r}")

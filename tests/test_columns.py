@@ -23,6 +23,12 @@ def test_dms(spark):
     assert got[4] == 78.146
     assert got[5] == pytest.approx(11.66)
     assert got[6:] == [None, None, None, None]
+    last = one_col(spark, ["10°12", "-10°12S", "10°12\"", "10°12'30"], C.dms_to_decimal, "double")
+    assert last == [10.2, 10.2, 10.003333, 10.208333]
+
+
+def test_plain_decimals(spark):
+    assert one_col(spark, ["12.5", "12.5\n", "-3", "1e5", "NaN", ".5"], C.plain_decimal, "double") == [12.5, None, -3.0, None, None, None]
 
 
 def test_opening_hours(spark):
@@ -47,10 +53,10 @@ def test_six_digit_postcode(spark):
 
 
 def test_phones_in_text(spark):
-    vals = ["0487-2000001 / 0487 2000001, 90000-00001", None, "call 12345-1234567 or 0487-2000001"]
+    vals = ["0487-2000001 / 0487 2000001, 90000-00001", None, "call 12345-1234567 or 0487-2000001", "0487\n2000001"]
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = [r[0] for r in df.select(K.phones_in_text("v")).collect()]
-    assert got == [["04872000001"], [], ["123451234567", "04872000001"]]
+    assert got == [["04872000001"], [], ["123451234567", "04872000001"], []]
 
 
 def test_area_codes(spark):
