@@ -220,8 +220,8 @@ def encode_pieces(df: DataFrame, text: str, model_file: str) -> Column:
         model = _loaded(shared.value)
         for batch in texts:
             ids, exact = [], []
-            for text in batch.to_pylist():
-                normal = model.processor.normalize(text or "")
+            for text in batch:
+                normal = model.processor.normalize(text.as_py() or "")
                 found = model.encode_normal(normal)
                 ids.append(np.array(found, np.int32))
                 exact.append(model.decode(found) == normal)
