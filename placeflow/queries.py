@@ -18,10 +18,12 @@ from placeflow.operators import enrich as E
 from placeflow.operators import extract as X
 from placeflow.operators import quality as Q
 from placeflow.operators import requests as R
+from placeflow.plans import cities as B
 from placeflow.plans import geography as G
 from placeflow.plans import ingest as I
 from placeflow.plans import recrawls as W
 from placeflow.plans import reports as P
+from placeflow.plans import tracking as T
 from placeflow.schema import PLACE_RECORD_COLUMNS
 from placeflow.sources.sinks import quarantine
 from placeflow.sources.tables import load_captures as _load_captures
@@ -364,3 +366,18 @@ def find_misplaced_points(spark: SparkSession, root: str) -> DataFrame:
 def nearest_rivals(spark: SparkSession, root: str) -> DataFrame:
     """Each place's nearest competitor in the same line of business."""
     return G.nearest_rivals(spark, _places(spark, root), _t(spark, root, "sources"))
+
+
+def track_places_without_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The same place recognised in successive crawl runs by what it lists, not by an id."""
+    return T.track_places(spark, _recrawls(spark, root))
+
+
+def chain_footprints(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest convex polygon around each chain's places."""
+    return G.chain_footprints(_places(spark, root))
+
+
+def infer_missing_states(spark: SparkSession, root: str) -> DataFrame:
+    """The state of places that lack it, by other places in the same city and postal district."""
+    return B.infer_missing_states(_places(spark, root))
