@@ -2,7 +2,8 @@
 
 Candidates are found by pattern in every text.  Their hashes are counted over
 the whole corpus by distinct owner and distinct repository: a value that many
-owners hold is a copied example, one that few hold looks like a live credential.
+owners or very many repositories hold is a copied example, one that few hold
+looks like a live credential.
 Bare random-looking strings have no keyword to vouch for them, so they are
 reported only when few owners hold them.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -48,9 +50,17 @@ def find_candidates(text: str | None) -> list[tuple[int, str, int, str]]:
     found = [(m.start(), 0, m.end(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end(), m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
-    named = [(start, end) for start, _, end, _ in found]
+    # What the named kinds cover, as stretches that lie apart, so that one look tells whether a string overlaps any.
+    starts, ends = [], []
+    for start, _, end, _ in sorted(found):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     for m in _OPAQUE.finditer(text):
-        if _random_looking(m[0]) and all(m.end() <= start or end <= m.start() for start, end in named):
+        after = bisect_right(ends, m.start())
+        if (after == len(ends) or m.end() <= starts[after]) and _random_looking(m[0]):
             found.append((m.start(), 3, m.end(), m[0]))
     return [(start, KINDS[kind], end, value) for start, kind, end, value in sorted(found)]
 
@@ -69,14 +79,16 @@ def _scan(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             [pa.array(spans, pa.list_(span)), pa.array([hashlib.sha256(n.encode()).hexdigest() for n in named])], ["spans", "named_sha256"])
 
 
-def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 3) -> DataFrame:
+def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 3,
+                 example_repositories: int = 100) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, and the two columns named).
 
     row_key (of doc_id and text), doc_id, named_sha256 (digest of the spans of
     assign, access and hex, whatever their owners) and ``secrets``: an array of
     (start, kind, end, owners, repositories, live), by start and kind.  ``live``
-    is true where fewer than ``example_owners`` owners hold the value.  Opaque
-    strings are listed only if live.  Null texts count as empty; a null owner or
+    is true where fewer than ``example_owners`` owners and fewer than
+    ``example_repositories`` repositories hold the value.  Opaque strings are
+    listed only if live.  Null texts count as empty; a null owner or
     repository counts as one more.
     """
     ship_package(docs.sparkSession)
@@ -89,7 +101,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         return each.select("secret", column).distinct().groupBy("secret").agg(F.count("*").alias(f"n_{column}"))
 
     counts = held_by("owner").join(held_by("repository"), "secret")
-    live = F.col("n_owner") < example_owners
+    live = (F.col("n_owner") < example_owners) & (F.col("n_repository") < example_repositories)
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     span = F.struct("start", place.alias("place"), "kind", "end", F.col("n_owner").alias("owners"), F.col("n_repository").alias("repositories"), live.alias("live"))
     judged = each.join(counts, "secret").where((F.col("kind") != "opaque") | live)
