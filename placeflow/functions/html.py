@@ -10,6 +10,7 @@ text node).  Entities are decoded by the parser.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from html.parser import HTMLParser
 
@@ -164,3 +165,23 @@ def parse_html(body: str | None, holds_records: Callable[[Element], bool] = is_t
         complete = not holds_records(node)
         node = node.parent
     return b.root, complete
+
+
+class _MarkReader(HTMLParser):
+    """Collects the elements and classes of start tags."""
+
+    def __init__(self):
+        super().__init__()
+        self.marks: set[str] = set()
+
+    def handle_starttag(self, tag, attrs):
+        classes = next((value for name, value in attrs if name == "class"), None)
+        self.marks.update(f"{tag}.{c}" for c in re.split(r"[ \t\n\f\r]+", classes or "") if c)
+
+
+def class_marks(body: str | None) -> set[str]:
+    """Every ``element.class`` of the page's start tags; tags in comments or scripts and a tag cut off don't count."""
+    reader = _MarkReader()
+    # Without close(), what the page's end cuts off stays unread.
+    reader.feed(body or "")
+    return reader.marks

@@ -22,6 +22,7 @@ from placeflow.plans import cities as B
 from placeflow.plans import geography as G
 from placeflow.plans import ingest as I
 from placeflow.plans import recrawls as W
+from placeflow.plans import refresh as V
 from placeflow.plans import reports as P
 from placeflow.plans import tracking as T
 from placeflow.schema import PLACE_RECORD_COLUMNS
@@ -357,6 +358,11 @@ def report_openings_closures(spark: SparkSession, root: str) -> DataFrame:
     return W.report_openings_closures(spark, _recrawls(spark, root))
 
 
+def plan_recrawls(spark: SparkSession, root: str) -> DataFrame:
+    """How often to visit each page, by how often it changed, within a budget of visits."""
+    return V.plan_recrawls(spark, _recrawls(spark, root))
+
+
 # -- geography --------------------------------------------------------------------------
 def find_misplaced_points(spark: SparkSession, root: str) -> DataFrame:
     """Places whose point is impossible, missing or far from the chain's others in the city."""
