@@ -16,7 +16,8 @@ join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.llm.staging import nth_largest, row_key, stage
-from placeflow.llm.words import mix, word_hashes
+from placeflow.llm.words import mix
 from placeflow.session import ship_package
 
 #: Bytes of context.  Up to 6 fit into a gram's 64 bits.
@@ -36,18 +37,76 @@ HELD = 1_000_000
 _PENDING = 2_000_000
 
 
-def grams_of(text: bytes, depth: int = DEPTH) -> np.ndarray:
-    """One gram for each byte and one for the end: the bytes before (zeros at the start), then the byte itself."""
-    codes = np.frombuffer(bytes(depth) + text + b"\0", np.uint8)
-    grams = np.zeros(len(text) + 1, np.int64)
-    for i in range(depth + 1):
-        grams = (grams << 8) | codes[i : i + len(grams)]
-    return grams
-
-
-def _word_ids(hashes: np.ndarray) -> np.ndarray:
-    """Word hashes as negative numbers, apart from grams."""
-    return (hashes | np.uint64(1 << 63)).view(np.int64)
+#: Bytes of text worked on at once; a longer text is worked on alone.
+PIECE = 1 << 20
+
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: Any odd number; -1 and 1 aside, its powers take long to repeat.
+_BASE = 0x9E3779B97F4A7C15
+_LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
+
+
+@cache
+def _powers(base: int) -> np.ndarray:
+    """The first PIECE powers of ``base``, modulo 2**64."""
+    factors = np.full(PIECE, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+class JoinedTexts:
+    """Texts in one array, each after DEPTH zeros and before its end, so that all are worked on at once."""
+
+    def __init__(self, texts: list[bytes], depth: int = DEPTH):
+        self.codes = np.frombuffer(b"".join(part for text in texts for part in (bytes(depth), text, b"\0")), np.uint8)
+        self.depth, self.sizes = depth, np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+        self.ends = np.cumsum(self.sizes + depth) - 1
+        self.zeros = (self.ends - self.sizes - depth + 1)[:, None] + np.arange(depth)
+
+    def grams(self) -> np.ndarray:
+        """One gram for each byte and one for each end: the bytes before, then the byte itself; text by text."""
+        grams = np.zeros(len(self.codes) - self.depth, np.int64)
+        for i in range(self.depth + 1):
+            grams <<= 8
+            grams |= self.codes[i : i + len(grams)]
+        inside = np.ones(len(self.codes), bool)
+        inside[self.zeros] = False
+        return grams[inside[self.depth :]]
+
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The id of each word, a negative number and so apart from grams, and which text it is in.
+
+        A word is hashed as a polynomial of its bytes.  All are summed up at
+        once, as if they started where the array does, and then shifted.
+        """
+        outside = _SPACE[self.codes]
+        outside[self.zeros] = outside[self.ends] = True
+        starts = np.flatnonzero(outside[:-1] & ~outside[1:]) + 1
+        if not len(starts):
+            return np.empty(0, np.int64), starts
+        inverse, terms = pow(_BASE, -1, 1 << 64), _LETTERS[self.codes]
+        terms[outside] = 0
+        shifts = _powers(inverse)[starts % PIECE]
+        for begin in range(0, len(terms), PIECE):
+            part = terms[begin : begin + PIECE]
+            part *= _powers(_BASE)[: len(part)]
+            part *= np.uint64(pow(_BASE, begin, 1 << 64))
+            shifts[slice(*np.searchsorted(starts, [begin, begin + PIECE]))] *= np.uint64(pow(inverse, begin, 1 << 64))
+        hashes = mix(np.add.reduceat(terms, starts) * shifts)
+        return (hashes | np.uint64(1 << 63)).view(np.int64), np.searchsorted(self.ends, starts)
+
+
+def in_pieces(texts: Iterable[bytes]) -> Iterator[JoinedTexts]:
+    """The texts in order, some joined at a time."""
+    piece, size = [], 0
+    for text in texts:
+        if piece and size + len(text) > PIECE:
+            yield JoinedTexts(piece)
+            piece, size = [], 0
+        piece.append(text)
+        size += len(text) + DEPTH + 1
+    if piece:
+        yield JoinedTexts(piece)
 
 
 class _Counter:
@@ -66,19 +125,22 @@ class _Counter:
         for count in (0, 1):
             if chosen := [ids for ids, c in self.waiting if c == count]:
                 ids, counts = np.unique(np.concatenate(chosen), return_counts=True)
-                merged, place = np.unique(np.concatenate([self.ids, ids]), return_inverse=True)
-                total = np.bincount(place, np.concatenate([self.counts, counts * count]), len(merged))
-                self.ids, self.counts = merged, total.astype(np.int64)
+                both = np.concatenate([self.ids, ids])
+                order = np.argsort(both, kind="stable")  # merges the two sorted parts
+                both, counts = both[order], np.concatenate([self.counts, counts * count])[order]
+                first = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]]))
+                self.ids, self.counts = both[first], np.add.reduceat(counts, first)
         self.waiting, self.size = [], 0
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes, counter = word_hashes(), _Counter()
+    counter = _Counter()
     for batch in batches:
-        for text, learn in zip(batch["text"], batch["learn"]):
-            counter.add(grams_of(text), int(learn))
-            if learn:
-                counter.add(_word_ids(hashes.of(text)), 1)
+        for learn, texts in batch.groupby("learn")["text"]:
+            for piece in in_pieces(texts):
+                counter.add(piece.grams(), int(learn))
+                if learn:
+                    counter.add(piece.words()[0], 1)
     counter.settle()
     for at in range(0, len(counter.ids), 100_000):
         yield pd.DataFrame({"id": counter.ids[at : at + 100_000], "n": counter.counts[at : at + 100_000]})
@@ -197,20 +259,19 @@ class PriceTable:
         self.index[self._place(self.ids[rare_first])] = rare_first
 
     def _place(self, ids: np.ndarray) -> np.ndarray:
-        return (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+        return ((ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).view(np.int64)
 
     def find(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(sum over these is the price of the ids found, the ids that are not in the table)."""
+        """The price of each id, 0 for those that are not in the table, and where these are."""
         if not len(self.ids):
-            return np.empty(0), ids
-        at = self.index[self._place(ids)]
-        wrong = np.flatnonzero(self.ids[at] != ids)
-        if not len(wrong):
-            return self.prices[at], ids[:0]
-        again = np.minimum(np.searchsorted(self.ids, ids[wrong]), len(self.ids) - 1)
-        at[wrong] = again
-        missing = self.ids[again] != ids[wrong]
-        return np.delete(self.prices[at], wrong[missing]), ids[wrong[missing]]
+            return np.zeros(len(ids)), np.arange(len(ids))
+        at = self.index.take(self._place(ids)).astype(np.int64)
+        wrong = np.flatnonzero(self.ids.take(at) != ids)
+        at[wrong] = again = np.minimum(np.searchsorted(self.ids, ids[wrong]), len(self.ids) - 1)
+        missing = wrong[self.ids[again] != ids[wrong]]
+        prices = self.prices.take(at)
+        prices[missing] = 0
+        return prices, missing
 
 
 def _held(prices: DataFrame) -> Broadcast:
@@ -221,6 +282,26 @@ def _held(prices: DataFrame) -> Broadcast:
     return prices.sparkSession.sparkContext.broadcast(table)
 
 
+LOOKED_UP = pa.struct([("words", pa.int64()), ("known", pa.int64()), ("word_price", pa.float64()), ("gram_price", pa.float64()),
+                       ("bytes", pa.int64()), ("others", pa.list_(pa.int64()))])
+
+
+def _looked_up(texts: JoinedTexts, word_table: PriceTable, gram_table: PriceTable) -> pa.StructArray:
+    """Per text: its words, those in the table and their price, the price of its grams, its bytes, and ids in neither table."""
+    n = len(texts.sizes)
+    words, of_word = texts.words()
+    grams, of_gram = texts.grams(), np.repeat(np.arange(n), texts.sizes)
+    word_prices, other_words = word_table.find(words)
+    gram_prices, other_grams = gram_table.find(grams)
+    owners = np.concatenate([of_word[other_words], of_gram[other_grams]])
+    others = np.concatenate([words[other_words], grams[other_grams]])[np.argsort(owners, kind="stable")]
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=n))]).astype(np.int32)
+    n_words = np.bincount(of_word, minlength=n)
+    columns = [n_words, n_words - np.bincount(of_word[other_words], minlength=n), np.bincount(of_word, word_prices, n),
+               np.add.reduceat(gram_prices, np.cumsum(texts.sizes) - texts.sizes), texts.sizes]
+    return pa.StructArray.from_arrays([*map(pa.array, columns), pa.ListArray.from_arrays(offsets, others)], fields=list(LOOKED_UP))
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, held_out).
 
@@ -252,18 +333,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("words long, known long, word_price double, gram_price double, bytes long, others array<long>")
     def look_up(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        word_table, gram_table = held_words.value, held_grams.value
-        hashes = word_hashes()
+        tables = held_words.value, held_grams.value
         for batch in texts:
-            columns = [[] for _ in range(6)]
-            for text in batch.to_pylist():
-                ids = _word_ids(hashes.of(text))
-                known, other_words = word_table.find(ids)
-                priced, other_grams = gram_table.find(grams_of(text))
-                for column, x in zip(columns, (len(ids), len(known), known.sum(), priced.sum(), len(text) + 1, np.concatenate([other_words, other_grams]))):
-                    column.append(x)
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64())]
-            yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["words", "known", "word_price", "gram_price", "bytes", "others"])
+            parts = [_looked_up(piece, *tables) for piece in in_pieces(batch.to_pylist())]
+            yield pa.concat_arrays(parts) if parts else pa.array([], LOOKED_UP)
 
     key = row_key("doc_id", "text")
     found = stage(docs.select("doc_id", held_out.alias("held_out"), key.alias("row_key"), look_up(lowered).alias("f")).select("doc_id", "held_out", "row_key", "f.*"), "found")
