@@ -56,3 +56,26 @@ def test_a_file_without_a_declared_column_fails_the_load(spark, small_dir):
     whole.withColumn("more", F.lit(1)).write.parquet(f"{path}/more")
     with pytest.raises(SchemaMismatch):
         load_captures(spark, f"{path}/more")
+
+
+def test_records_leave_before_all_pages_are_read():
+    import pyarrow as pa
+    from pyspark.sql import types as T
+
+    from placeflow.operators import extract
+
+    schema = T.StructType([T.StructField("response_id", T.LongType()), T.StructField("source", T.StringType()),
+                           T.StructField("pos", T.LongType()), T.StructField("name", T.StringType())])
+    read = []
+
+    def reader(body):
+        read.append(body)
+        return None if body == "7" else [(f"{body}-{i}",) for i in range(100)]
+
+    pages = pa.RecordBatch.from_pydict({"response_id": list(range(1000)), "source": ["s"] * 1000, "body": [str(i) for i in range(1000)]})
+    found = extract._per_page(schema, reader)(iter([pages]))
+    first = next(found)
+    assert len(read) < 100 and first.num_rows == extract.GATHERED
+    rows = [row for batch in (first, *found) for row in batch.to_pylist()]
+    assert len(rows) == 999 * 100 + 1 and rows[-1] == {"response_id": 999, "source": "s", "pos": 99, "name": "999-99"}
+    assert rows[700] == {"response_id": 7, "source": "s", "pos": -1, "name": None}
