@@ -51,9 +51,13 @@ def current_places(spark: SparkSession, sink: str, sources: DataFrame) -> DataFr
     return dedup_by_ref(named.select(*PLACE_COLUMNS).unionByName(others.select(*PLACE_COLUMNS))).select(*PLACE_COLUMNS)
 
 
-def run_stream(spark: SparkSession, inp: Inputs, feed: str, sink: str, checkpoint: str, files_per_batch: int = 2) -> None:
-    """Ingest the capture files in ``feed`` that the checkpoint does not list yet."""
-    stream = spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", files_per_batch).parquet(feed)
+def run_stream(spark: SparkSession, inp: Inputs, feed: str, sink: str, checkpoint: str, batch_bytes: int = 1 << 30) -> None:
+    """Ingest the capture files in ``feed`` that the checkpoint does not list yet, ``batch_bytes`` at a time.
+
+    A batch has a fixed cost and as many tasks as its files allow, so its size
+    is limited in bytes and not in files.
+    """
+    stream = spark.readStream.schema(CAPTURES).option("maxBytesPerTrigger", batch_bytes).parquet(feed)
     query = (
         stream.writeStream.foreachBatch(append_batch(spark, inp, sink))
         .option("checkpointLocation", checkpoint)
@@ -71,6 +75,7 @@ def stream_ingest(spark: SparkSession, inp: Inputs) -> DataFrame:
     mid = caps.agg(F.percentile_approx("response_id", 0.5).alias("m")).first()["m"]
     early = F.col("response_id") <= F.lit(mid if mid is not None else 0)
     for wave in (caps.where(early), caps.where(~early)):
-        wave.repartition(2).write.mode("append").parquet(feed)
+        # A file for each core, as one file may be one task that reads all its pages.
+        wave.repartition(spark.sparkContext.defaultParallelism).write.mode("append").parquet(feed)
         run_stream(spark, inp, feed, sink, checkpoint)
     return current_places(spark, sink, inp.sources)

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from placeflow.schema import PLACES
+from placeflow.schema import CAPTURES, PLACES
 from placeflow.session import new_run_dir
 from placeflow.sources.sinks import export_places_csv, merge_by_ref
 from placeflow.streaming.dedup import stream_dedup_places
@@ -65,3 +65,16 @@ def test_stream_dedup_restart(spark):
     keys = [(r["source"], r["ref"]) for r in out.collect()]
     assert sorted(keys) == sorted(set(keys)) and len(keys) == 10
     assert {k for _, k in keys} == {r["ref"] for r in dedup_by_ref(df).collect()}
+
+
+def test_every_core_gets_a_file_of_streamed_captures(spark, monkeypatch):
+    from placeflow.plans.ingest import Inputs
+    from placeflow.streaming import ingest
+
+    files = []
+    monkeypatch.setattr(ingest, "run_stream", lambda spark, inp, feed, *_: files.append(len(spark.read.parquet(feed).inputFiles())))
+    monkeypatch.setattr(ingest, "current_places", lambda *_: None)
+    captures = spark.createDataFrame([(i, "s", "list", f"k{i}", "u", "made-up page", None) for i in range(200)], CAPTURES)
+    ingest.stream_ingest(spark, Inputs(captures, captures, captures))
+    cores = spark.sparkContext.defaultParallelism
+    assert files[0] >= cores and files[1] >= 2 * cores
