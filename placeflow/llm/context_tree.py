@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -34,11 +35,15 @@ from placeflow.session import ship_package
 DEPTH = 5
 #: Entries of the table that every task holds: 16 bytes each, and an index of 16 to 32 more.
 HELD = 1_000_000
-_PENDING = 2_000_000
-
+#: Ids that a task counts together.
+_PENDING = 1_000_000
+#: Distinct ids that a task holds before it passes their counts on.
+_COUNTED = 2_000_000
+#: Texts copied out of a batch at a time.
+_COPIED = 100
 
 #: Bytes of text worked on at once; a longer text is worked on alone.
-PIECE = 1 << 20
+PIECE = 1 << 18
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Any odd number; -1 and 1 aside, its powers take long to repeat.
@@ -109,6 +114,12 @@ def in_pieces(texts: Iterable[bytes]) -> Iterator[JoinedTexts]:
         yield JoinedTexts(piece)
 
 
+def _one_by_one(column: pa.Array) -> Iterator[bytes]:
+    """The texts of a column, without a second copy of all of them."""
+    for at in range(0, len(column), _COPIED):
+        yield from column.slice(at, _COPIED).to_pylist()
+
+
 class _Counter:
     """Counts of 64-bit ids, summed up whenever many have come together."""
 
@@ -133,17 +144,28 @@ class _Counter:
         self.waiting, self.size = [], 0
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def taken(self) -> Iterator[pa.RecordBatch]:
+        """All counts so far, after which it starts afresh."""
+        self.settle()
+        ids, counts = self.ids, self.counts
+        self.__init__()
+        for at in range(0, len(ids), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(ids[at : at + 100_000]), pa.array(counts[at : at + 100_000])], ["id", "n"])
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts (id, n) of grams and words; an id may come several times, so that no task holds all of its ids."""
     counter = _Counter()
     for batch in batches:
-        for learn, texts in batch.groupby("learn")["text"]:
-            for piece in in_pieces(texts):
+        learnt = np.array(batch["learn"].to_pylist(), bool)
+        for learn in (False, True):
+            for piece in in_pieces(compress(_one_by_one(batch["text"]), learnt == learn)):
                 counter.add(piece.grams(), int(learn))
                 if learn:
                     counter.add(piece.words()[0], 1)
-    counter.settle()
-    for at in range(0, len(counter.ids), 100_000):
-        yield pd.DataFrame({"id": counter.ids[at : at + 100_000], "n": counter.counts[at : at + 100_000]})
+                if len(counter.ids) > _COUNTED:
+                    yield from counter.taken()
+    yield from counter.taken()
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -319,7 +341,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     # The database's lower() would also change other letters.
     lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").cast("binary")
-    counted = docs.select(lowered.alias("text"), (~held_out).alias("learn")).mapInPandas(_count, "id long, n long")
+    counted = docs.select(lowered.alias("text"), (~held_out).alias("learn")).mapInArrow(_count, "id long, n long")
     counts = stage(counted.groupBy("id").agg(F.sum("n").alias("n")), "counts")
     ends = docs.where(~held_out).count()
     words, kinds = counts.where("id < 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -335,7 +357,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def look_up(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tables = held_words.value, held_grams.value
         for batch in texts:
-            parts = [_looked_up(piece, *tables) for piece in in_pieces(batch.to_pylist())]
+            parts = [_looked_up(piece, *tables) for piece in in_pieces(_one_by_one(batch))]
             yield pa.concat_arrays(parts) if parts else pa.array([], LOOKED_UP)
 
     key = row_key("doc_id", "text")
