op2_vector_links: compare buckets as arrays, not as data frames

Symptom: linking 51,282 vectors took 5,918 task seconds a GB, 4,781 of them CPU of Python workers.
Evidence: 100 s of task time were in the comparison of buckets, most of which hold two vectors; a profile shows that slicing and building a pandas frame for each bucket took most of it, and looking up earlier tables for pairs already ruled out much of the rest.
Fix: the columns of a batch are unpacked once and each bucket gets slices of them; the search through earlier tables ends when no pair is left. Near copies of texts and spelling variants share this helper and changed with it.
Effect: at 0.6 GB of input CPU 670 -> 421 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 7940 -> 2099 s, shuffle 17.00 -> 17.00 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 42 -> 44 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 619 -> 509 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEYS = ["bucket", "block_a", "block_b"]
+#: Columns of some rows, by name.
+Columns = dict[str, np.ndarray]
 
 
 def in_blocks(members: DataFrame, size: int, open_members: Column | bool = True) -> DataFrame:
@@ -37,19 +39,21 @@ def in_blocks(members: DataFrame, size: int, open_members: Column | bool = True)
     return rows.drop("is_open", "open_blocks", "other_blocks", "partner")
 
 
-def compared(rows: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+def compared(rows: DataFrame, compare: Callable[[Columns], Columns], schema: str) -> DataFrame:
     """Apply ``compare`` to all rows of each two blocks.
 
     Many such groups are small, so a task walks through its sorted rows instead
-    of starting anew for each group.
+    of starting anew for each group, and groups are slices of plain arrays: a
+    data frame for each would take far longer than comparing its rows.
     """
 
     def complete(part: pd.DataFrame) -> Iterator[pd.DataFrame]:
         keys = part[KEYS].to_numpy()
         edges = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
-        found = [compare(part.iloc[a:b]) for a, b in zip([0, *edges], [*edges, len(part)]) if b - a > 1]
+        columns = {name: part[name].to_numpy() for name in part}
+        found = [compare({name: c[a:b] for name, c in columns.items()}) for a, b in zip([0, *edges], [*edges, len(part)]) if b - a > 1]
         if found:
-            yield pd.concat(found, ignore_index=True)
+            yield pd.DataFrame({name: np.concatenate([f[name] for f in found]) for name in found[0]})
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -66,11 +70,11 @@ def compared(rows: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame], s
     return rows.repartition(*KEYS).sortWithinPartitions(*KEYS).mapInPandas(walk, schema)
 
 
-def between_blocks(group: pd.DataFrame) -> np.ndarray:
+def between_blocks(group: Columns) -> np.ndarray:
     """Which pairs of a group's rows are to be compared: all within one block, else those across two."""
-    block = group["block"].to_numpy()
-    one = group["block_a"].iat[0] == group["block_b"].iat[0]
-    return np.ones((len(group),) * 2, bool) if one else block[:, None] != block[None, :]
+    block = group["block"]
+    one = group["block_a"][0] == group["block_b"][0]
+    return np.ones((len(block),) * 2, bool) if one else block[:, None] != block[None, :]
 
 
 def reached_from(near: np.ndarray) -> np.ndarray:

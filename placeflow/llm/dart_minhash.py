@@ -13,13 +13,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.llm.blocks import between_blocks, compared, in_blocks, reached_from
+from placeflow.llm.blocks import Columns, between_blocks, compared, in_blocks, reached_from
 from placeflow.llm.components import components
 from placeflow.llm.staging import row_key, stage
 from placeflow.llm.words import mix, shingles, word_hashes
@@ -132,23 +131,23 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(shared >= RESEMBLANCE * both).select("a", "b")
 
 
-def _link(group: pd.DataFrame) -> pd.DataFrame:
+def _link(group: Columns) -> Columns:
     """Nodes of two blocks whose shingles resemble another's, each with a node that such links reach."""
-    sizes = group["shingles"].map(len).to_numpy()
-    owner = np.repeat(np.arange(len(group)), sizes)
-    _, shingle, holders = np.unique(np.concatenate(group["shingles"].to_list()), return_inverse=True, return_counts=True)
+    sizes = np.array([len(s) for s in group["shingles"]])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, shingle, holders = np.unique(np.concatenate(group["shingles"]), return_inverse=True, return_counts=True)
     common = np.flatnonzero(holders[shingle] > 1)
     owner, shingle = owner[common], np.unique(shingle[common], return_inverse=True)[1]
-    shared = np.zeros((len(group),) * 2, np.float32)
+    shared = np.zeros((len(sizes),) * 2, np.float32)
     for at in range(0, shingle.max(initial=-1) + 1, _COLUMNS):
         here = (shingle >= at) & (shingle < at + _COLUMNS)
-        holds = np.zeros((len(group), min(_COLUMNS, shingle.max() + 1 - at)), np.float32)
+        holds = np.zeros((len(sizes), min(_COLUMNS, shingle.max() + 1 - at)), np.float32)
         holds[owner[here], shingle[here] - at] = 1
         shared += holds @ holds.T
     near = (shared >= RESEMBLANCE * (sizes[:, None] + sizes[None, :] - shared)) & between_blocks(group)
-    root, nodes = reached_from(near), group["node"].to_numpy()
-    found = root != np.arange(len(group))
-    return pd.DataFrame({"node": nodes[found], "root": nodes[root[found]]})
+    root, nodes = reached_from(near), group["node"]
+    found = root != np.arange(len(sizes))
+    return {"node": nodes[found], "root": nodes[root[found]]}
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

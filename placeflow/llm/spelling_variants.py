@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.llm.blocks import compared, in_blocks
+from placeflow.llm.blocks import Columns, compared, in_blocks
 from placeflow.llm.staging import stage
 from placeflow.session import ship_package
 
@@ -152,13 +152,13 @@ class CountTrie:
                     stack.append((level + 1, word[there], below[there], surplus - (step > 0), deficit - (step < 0)))
 
 
-def _near_words(part: pd.DataFrame) -> pd.DataFrame:
+def _near_words(part: Columns) -> Columns:
     """Per word of two blocks: how many words of the other block are near, and the most frequent one."""
-    n, block = part["n"].to_numpy(), part["block"].to_numpy()
-    words = Words(part["node"].tolist())
-    one_block = part["block_a"].iat[0] == part["block_b"].iat[0]
-    here = np.arange(len(part)) if one_block else np.flatnonzero(block == part["block_a"].iat[0])
-    others = here if one_block else np.flatnonzero(block != part["block_a"].iat[0])
+    n, text, block = part["n"], part["node"], part["block"]
+    words = Words(text.tolist())
+    one_block = part["block_a"][0] == part["block_b"][0]
+    here = np.arange(len(n)) if one_block else np.flatnonzero(block == part["block_a"][0])
+    others = here if one_block else np.flatnonzero(block != part["block_a"][0])
     found = [np.empty((2, 0), np.int64)]
     if len(here) and len(others):
         for a, b in CountTrie(words.counts[here]).search(words.counts[others]):
@@ -170,14 +170,12 @@ def _near_words(part: pd.DataFrame) -> pd.DataFrame:
                 found.append(np.stack([x[near], y[near]]))
     x, y = np.concatenate(found, axis=1)
     word, other = np.concatenate([x, y]), np.concatenate([y, x])
-    rank = np.empty(len(part), np.int64)
-    rank[sorted(range(len(part)), key=words.words.__getitem__)] = np.arange(len(part))
+    rank = np.empty(len(n), np.int64)
+    rank[sorted(range(len(n)), key=words.words.__getitem__)] = np.arange(len(n))
     order = np.lexsort([rank[other], -n[other], word])
     word, other = word[order], other[order]
     first = np.flatnonzero(np.diff(word, prepend=-1))
-    text = part["node"].to_numpy()
-    return pd.DataFrame({"word": text[word[first]], "n_near": np.diff(np.append(first, len(word))),
-                         "near": text[other[first]], "near_n": n[other[first]]})
+    return {"word": text[word[first]], "n_near": np.diff(np.append(first, len(word))), "near": text[other[first]], "near_n": n[other[first]]}
 
 
 def _visits(words: DataFrame, levels: int) -> DataFrame:

@@ -11,12 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.llm.blocks import between_blocks, compared, in_blocks, reached_from
+from placeflow.llm.blocks import Columns, between_blocks, compared, in_blocks, reached_from
 from placeflow.llm.components import components
 from placeflow.llm.staging import stage
 from placeflow.llm.words import mix
@@ -55,21 +54,22 @@ def _hash(vectors: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(codes, pa.list_(pa.int32()))
 
 
-def _link(group: pd.DataFrame) -> pd.DataFrame:
+def _link(group: Columns) -> Columns:
     """Links within a block, or between two: per node the linked vectors, and a node it connects to."""
     vectors = np.stack(group["embedding"]).astype(float)
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
     near = (vectors @ vectors.T >= COSINE) & between_blocks(group)
     a, b = np.nonzero(np.triu(near, 1))
     root, codes = reached_from(near), np.stack(group["codes"])
-    for earlier in range(group["table_no"].iat[0]):  # a pair counts in the first table where it meets
+    for earlier in range(group["table_no"][0]):  # a pair counts in the first table where it meets
+        if not len(a):
+            break
         new = codes[a, earlier] != codes[b, earlier]
         a, b = a[new], b[new]
-    copies, n = group["copies"].to_numpy(), len(group)
+    nodes, copies, n = group["node"], group["copies"], len(vectors)
     links = np.bincount(a, copies[b], n) + np.bincount(b, copies[a], n)
-    nodes = group["node"].to_numpy()
     found = (links > 0) | (root != np.arange(n))
-    return pd.DataFrame({"node": nodes[found], "links": links[found].astype(np.int64), "root": nodes[root[found]]})
+    return {"node": nodes[found], "links": links[found].astype(np.int64), "root": nodes[root[found]]}
 
 
 def link_vectors(vectors: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 
 from placeflow.llm import vector_links
+from placeflow.llm.blocks import compared, in_blocks
 from placeflow.llm.chat_template import chat_digests, format_chats, parse_chats, reply_text
 from placeflow.llm.piece_encoding import PieceModel, decode_pieces, encode_pieces
 from placeflow.llm.vector_links import link_vectors
@@ -36,6 +37,28 @@ def test_links_match_all_pairs(spark, monkeypatch, block):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in range(300, 307)) and len(found) == len(rows) + len(odd)
 
 
+def test_groups_are_compared_as_plain_arrays(spark):
+    members = [(bucket, node) for bucket in range(40) for node in range(bucket % 7)]
+
+    def listed(group):
+        assert {type(column) for column in group.values()} == {np.ndarray}
+        return {"bucket": group["bucket"][:1], "nodes": np.array([len(group["node"])]), "total": group["node"].sum(keepdims=True)}
+
+    rows = in_blocks(spark.createDataFrame(members, "bucket long, node long"), 1024)
+    found = compared(rows, listed, "bucket long, nodes long, total long").collect()
+    sizes = {bucket: bucket % 7 for bucket in range(40) if bucket % 7 > 1}
+    assert sorted(tuple(r) for r in found) == [(bucket, n, n * (n - 1) // 2) for bucket, n in sizes.items()]
+
+
+def test_repeated_vectors_and_no_vectors(spark):
+    schema = "vec_id long, embedding array<float>, label int"
+    near, same = [1.0, 0.1], [1.0, 0.0]
+    rows = [(2, same, 1), (2, same, 1), (5, same, 1), (3, near, 1), (None, near, 1), (7, same, None), (8, None, 1), (9, [-1.0, 0.0], 1)]
+    found = sorted((r.vec_id or 0, r.n_links, r.component_id, r.kept) for r in link_vectors(spark.createDataFrame(rows, schema)).collect())
+    assert found == [(0, 2, 2, False), (2, 2, 2, True), (2, 2, 2, True), (3, 2, 2, False), (5, 2, 2, False), (7, 0, 7, True), (8, 0, 8, True), (9, 0, 9, True)]
+    assert link_vectors(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_chats_come_back(spark):
     # Turns made up of the template's own marks, escaped marks and odd roles.
     parts = ["</s>", "<s>", "[INST]", "[/INST]", "<\\s>", "<\\/s>", "[\\\\INST]", "\\", "\n", "<", "[", " é", "ok", ""]
