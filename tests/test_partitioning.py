@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from placeflow.operators import lookup
+from placeflow.operators import extract, lookup
 from placeflow.sources.sinks import by_source
 from placeflow.sources.tables import spread
 
@@ -22,6 +22,21 @@ def test_spread_only_widens_narrow_inputs(spark):
     assert spread(wide, 4) is wide
 
 
+def test_pages_of_one_layout_are_dealt_out(spark, monkeypatch):
+    # Pages made up here; the first of four partitions holds all of the layout's, as captures lie chain by chain.
+    block = '<div class="col_2"><div class="store_header">Shop {0}</div><div class="store_address"> </div></div>'
+    page = "<html><body>" + block + '<div class="division_header">Town {0}</div>' + block + "</body></html>"
+    rows = [(i, "hot" if i < 200 else "other", page.format(i)) for i in range(800)] + [(900, "hot", "")]
+    captures = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "response_id long, source string, body string")
+    sources = spark.createDataFrame([("hot", "bakery_sections"), ("other", "gas_table")], "source string, layout string")
+    found = sorted(tuple(r) for r in extract.extract_section_blocks(captures, sources).collect())
+    assert found == [(i, k, town, f"Shop {i}", None) for i in range(200) for k, town in ((0, None), (1, f"Town {i}"))]
+
+    monkeypatch.setattr(extract, "fill_section_header", lambda nodes: nodes.select("response_id", F.spark_partition_id().alias("task")))
+    read = extract.section_blocks(extract.of_layout(captures, sources, "bakery_sections")).distinct().groupBy("task").count().collect()
+    assert len(read) > 4 and max(r["count"] for r in read) < 60
+
+
 def test_small_checks_the_base_table_once(spark):
     base = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], ["source", "n"])
     derived = base.where("n > 1").select("source")
